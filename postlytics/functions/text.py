@@ -109,7 +109,7 @@ def bigrams(tokens: Column | str) -> Column:
     n = F.size(toks)
     pairs = F.transform(
         F.slice(toks, 2, n - 1),
-        lambda x, i: F.struct(toks.getItem(i).alias("w1"), x.alias("w2")),
+        lambda x, i: F.struct(F.element_at(toks, i + 1).alias("w1"), x.alias("w2")),
     )
     return F.when(n >= 2, pairs).otherwise(
         F.array().cast("array<struct<w1:string,w2:string>>")

@@ -33,6 +33,24 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/postlytics/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return a scan of what was written.
+
+    Later sinks and the caller then read the stored result instead of
+    recomputing the whole plan once per consumer.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def run_database(spark: SparkSession, name: str) -> str:
+    """A new catalog database whose tables live in a fresh run folder."""
+    folder = run_folder(spark, name)
+    db = f"{name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{folder}'")
+    return db
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
     spark = df.sparkSession

@@ -50,6 +50,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, mode: str = "er
         .option("nullValue", NULL_MARK)
         .option("emptyValue", "")
         .option("quoteAll", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("encoding", "UTF-8")
@@ -67,6 +69,7 @@ def external_table(
         f"""CREATE TABLE {name} ({cols}) USING csv
             OPTIONS (sep '{_sql_escape(sep)}', nullValue '{_sql_escape(NULL_MARK)}',
                      emptyValue '', quote '"', escape '"', multiLine 'true',
+                     ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false',
                      timestampFormat "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", encoding 'UTF-8',
                      mode 'FAILFAST')
             LOCATION '{path}'"""
@@ -117,7 +120,7 @@ def avro_table(spark: SparkSession, name: str, path: str, schema_json: str | Non
 
 
 def write_sequencefile(df: DataFrame, path: str) -> None:
-    """Store rows as a Hadoop SequenceFile of (row number, JSON row) text pairs.
+    """Store rows as a Hadoop SequenceFile of (null key, JSON row text) records.
 
     Without Hive support Spark SQL has no SequenceFile table format, so rows
     are encoded as JSON text (nulls and every character preserved) and
