@@ -31,21 +31,49 @@ def normalize_for_trigrams(text: Column | str) -> Column:
     return F.concat(F.lit(" "), F.regexp_replace(F.lower(t), UNICODE_WS, " "), F.lit(" "))
 
 
-def trigrams(text: Column | str) -> Column:
-    """All runs of three consecutive code points of the normalised text."""
-    s = normalize_for_trigrams(text)
-    n = F.char_length(s)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: F.substring(s, i, 3))
+def trigrams_of_normalized(norm: Column) -> Column:
+    """All runs of three consecutive code points of an already normalised text."""
+    n = F.char_length(norm)
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: F.substring(norm, i, 3))
     return F.when(n >= 3, grams).otherwise(F.array().cast("array<string>"))
 
 
+def trigrams(text: Column | str) -> Column:
+    """All runs of three consecutive code points of the normalised text.
+
+    For large inputs prefer ``explode_trigrams``, which normalises each text
+    once instead of once per trigram.
+    """
+    return trigrams_of_normalized(normalize_for_trigrams(text))
+
+
+def explode_trigrams(df: DataFrame, text_col: str, *keep: str) -> DataFrame:
+    """One row per trigram occurrence of ``text_col``, with ``keep`` columns.
+
+    The text is normalised in its own projection and materialised before the
+    trigram lambda reads it, so the regular expression runs once per text.
+    """
+    normed = df.select(*keep, normalize_for_trigrams(text_col).alias("_norm"))
+    normed = normed.select(*keep, "_norm", F.char_length("_norm").alias("_len"))
+    return normed.select(
+        *keep,
+        F.explode(
+            F.when(
+                F.col("_len") >= 3,
+                F.transform(F.sequence(F.lit(1), F.greatest(F.col("_len") - 2, F.lit(1))),
+                            lambda i: F.substring(F.col("_norm"), i, 3)),
+            ).otherwise(F.array().cast("array<string>"))
+        ).alias("trigram"),
+    )
+
+
 def train_profiles(samples: DataFrame, top_k: int = TOP_K) -> DataFrame:
     """Per language the ``top_k`` most frequent trigrams: ``(lang, trigram, cnt, rank, weight)``."""
     from postlytics.operators.ranking import top_per_group
 
     labelled = samples.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = (
-        labelled.select("lang", F.explode(trigrams("text")).alias("trigram"))
+        explode_trigrams(labelled, "text", "lang")
         .groupBy("lang", "trigram")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -70,7 +98,7 @@ def detect_texts(texts: DataFrame, profiles: DataFrame, text_col: str = "text")
     if n_profile > MAX_PROFILE_ROWS:
         raise ValueError(f"profile table has {n_profile} rows, more than {MAX_PROFILE_ROWS}")
     distinct = texts.select(F.col(text_col).alias("_t")).filter(F.col("_t").isNotNull()).distinct()
-    grams = distinct.select("_t", F.explode(trigrams("_t")).alias("trigram"))
+    grams = explode_trigrams(distinct, "_t", "_t")
     prof = F.broadcast(profiles.select("trigram", "lang", "weight"))
     sums = grams.join(prof, "trigram").groupBy("_t", "lang").agg(F.sum("weight").alias("_s"))
     best = sums.groupBy("_t").agg(F.min_by("lang", F.struct((-F.col("_s")).alias("s"), "lang")).alias("_best"))
