@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators import feed as ops
+from postlytics.operators.sampling import sample_exact
 from postlytics.session import run_folder
-from postlytics.sources.tables import read_feed
+from postlytics.sources.tables import read_feed, read_posts
 
 _OBJ = "CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END"
 _POST = f"""CASE WHEN {_OBJ} THEN coalesce(json_type(value, '$.text') = 'VARCHAR', false) ELSE false END"""
@@ -70,3 +71,13 @@ def read_json_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     view = f"feed_json_{uuid.uuid4().hex}"
     inferred.createOrReplaceTempView(view)
     return spark.sql(f"SELECT * FROM {view}")
+
+
+# Share of posts kept by the sample and its seed.
+SAMPLE_FRACTION = 0.2
+SAMPLE_SEED = 17
+
+
+def sample_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fifth of all posts, exactly ``ceil(0.2 * N)`` rows, the same rows on every run."""
+    return sample_exact(read_posts(spark, base_dir), SAMPLE_FRACTION, SAMPLE_SEED)
