@@ -11,8 +11,9 @@ after ``max_iter`` rounds; its ranks then stay fixed.
 Two execution paths give the same numbers:
 
 * topics with at most ``local_edges`` edges (a size checked from the data)
-  are solved one topic per group with ``applyInPandas``: a bounded group runs
-  the rounds as vectorised numpy in one task, with no per-round job;
+  are hashed into buckets and solved with ``applyInPandas``: each bucket runs
+  the rounds for all of its topics as one vectorised numpy iteration in one
+  task, with no per-round job and no per-topic call;
 * larger topics iterate as DataFrame joins and aggregates over all of them at
   once, so a topic never has to fit in one task. Each round's state is
   written as a reliable checkpoint.
@@ -31,34 +32,49 @@ RANK_SCHEMA = "topic string, source string, rank double"
 
 # Largest topic, in edges, solved inside one task.
 LOCAL_EDGE_LIMIT = 200_000
+# Edges of small topics solved together in one task, on average.
+BUCKET_EDGES = 50_000
 
 
-def _power_iteration(src, dst, w, n_nodes, alpha, max_iter, tol):
+def _power_iteration(src, dst, w, node_topic, n_topics, alpha, max_iter, tol):
+    """Power iteration over many topics at once, as one block-diagonal graph.
+
+    Every topic keeps its own node count, dangling mass and stopping round:
+    a topic's ranks stop changing after the first round whose summed change
+    is below ``tol``.
+    """
+    n_nodes = len(node_topic)
     out_w = np.bincount(src, weights=w, minlength=n_nodes)
     p = w / out_w[src]
     dangling = out_w == 0
-    r = np.full(n_nodes, 1.0 / n_nodes)
+    size = np.bincount(node_topic, minlength=n_topics).astype(float)[node_topic]
+    r = 1.0 / size
+    active = np.ones(n_topics, dtype=bool)
     for _ in range(max_iter):
         contrib = np.bincount(dst, weights=r[src] * p, minlength=n_nodes)
-        d = r[dangling].sum()
-        new = (1 - alpha) / n_nodes + alpha * (contrib + d / n_nodes)
-        delta = np.abs(new - r).sum()
-        r = new
-        if delta < tol:
+        d = np.bincount(node_topic[dangling], weights=r[dangling], minlength=n_topics)[node_topic]
+        new = (1 - alpha) / size + alpha * (contrib + d / size)
+        delta = np.bincount(node_topic, weights=np.abs(new - r), minlength=n_topics)
+        r = np.where(active[node_topic], new, r)
+        active &= ~(delta < tol)
+        if not active.any():
             break
     return r
 
 
-def _rank_topic_group(alpha: float, max_iter: int, tol: float):
+def _rank_bucket(alpha: float, max_iter: int, tol: float):
     def rank(pdf: pd.DataFrame) -> pd.DataFrame:
-        topic = pdf["topic"].iloc[0]
-        nodes, idx = np.unique(
-            np.concatenate([pdf["source"].to_numpy(dtype=object), pdf["destination"].to_numpy(dtype=object)]),
-            return_inverse=True,
+        topic_codes, topics = pd.factorize(pdf["topic"])
+        ends = pd.MultiIndex.from_arrays(
+            [np.concatenate([topic_codes, topic_codes]),
+             np.concatenate([pdf["source"].to_numpy(dtype=object), pdf["destination"].to_numpy(dtype=object)])]
         )
+        idx, nodes = pd.factorize(ends)
         m = len(pdf)
-        r = _power_iteration(idx[:m], idx[m:], pdf["w"].to_numpy(dtype=float), len(nodes), alpha, max_iter, tol)
-        return pd.DataFrame({"topic": topic, "source": nodes, "rank": r})
+        node_topic = nodes.get_level_values(0).to_numpy()
+        r = _power_iteration(idx[:m], idx[m:], pdf["w"].to_numpy(dtype=float), node_topic, len(topics),
+                             alpha, max_iter, tol)
+        return pd.DataFrame({"topic": topics[node_topic], "source": nodes.get_level_values(1), "rank": r})
 
     return rank
 
@@ -70,17 +86,31 @@ def topic_pagerank(
     tol: float = 1e-9,
     local_edges: int = LOCAL_EDGE_LIMIT,
 ) -> DataFrame:
-    """Ranks ``(topic, source, rank)`` of every node of every topic."""
-    e = edges.select("topic", "source", "destination", F.col("w").cast("double"))
+    """Ranks ``(topic, source, rank)`` of every node of every topic.
+
+    Topics of at most ``local_edges`` edges are hashed into buckets of about
+    ``BUCKET_EDGES`` edges; each bucket is solved in one task as a single
+    vectorised iteration over all its topics. Larger topics iterate as
+    distributed joins.
+    """
+    e = cut_lineage(edges.select("topic", "source", "destination", F.col("w").cast("double")))
     if local_edges <= 0:
         return _distributed(e, alpha, max_iter, tol)
     sizes = e.groupBy("topic").agg(F.count(F.lit(1)).alias("_m"))
+    totals = sizes.agg(
+        F.coalesce(F.sum(F.when(F.col("_m") <= local_edges, F.col("_m"))), F.lit(0)).alias("small"),
+        F.count_if(F.col("_m") > local_edges).alias("large"),
+    ).first()
     sized = e.join(sizes, "topic")
     small = sized.filter(F.col("_m") <= local_edges).drop("_m")
-    large = sized.filter(F.col("_m") > local_edges).drop("_m")
-    local = small.groupBy("topic").applyInPandas(_rank_topic_group(alpha, max_iter, tol), RANK_SCHEMA)
-    if large.isEmpty():
+    spark = edges.sparkSession
+    buckets = max(1, -(-int(totals["small"]) // BUCKET_EDGES), spark.sparkContext.defaultParallelism)
+    local = small.groupBy(F.pmod(F.xxhash64("topic"), F.lit(buckets)).alias("_b")).applyInPandas(
+        _rank_bucket(alpha, max_iter, tol), RANK_SCHEMA
+    )
+    if totals["large"] == 0:
         return local
+    large = sized.filter(F.col("_m") > local_edges).drop("_m")
     return local.unionByName(_distributed(large, alpha, max_iter, tol))
 
 

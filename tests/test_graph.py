@@ -135,3 +135,18 @@ def test_influencer_ranking_ids(spark, sf001):
         ]:
             h = (31 * h + unit) % 2**32
         assert r.topic_id == (h - 2**32 if h >= 2**31 else h)
+
+
+def test_pagerank_mixed_paths_and_many_topics(spark):
+    # Made-up graph: many small topics in few buckets, one topic large enough for the distributed path.
+    rows = list(GRAPH)
+    for t in range(40):
+        for i in range(t % 5 + 1):
+            rows.append((f"m{t}", f"u{i}", f"u{(i * 3 + t) % 7}", float(1 + (i + t) % 3)))
+    want = _brute_force(rows)
+    for local_edges in (4, 10_000):
+        got = {(r.topic, r.source): r.rank
+               for r in pagerank.topic_pagerank(_edges(spark, rows), local_edges=local_edges).collect()}
+        assert got.keys() == want.keys()
+        for k in want:
+            assert got[k] == pytest.approx(want[k], abs=1e-9)
