@@ -127,11 +127,11 @@ def exact_quantiles(values: DataFrame, col: str = "cnt", probs=QUANTILE_PROBS) -
     ordered = hist.withColumn(
         "_hi", F.sum("_f").over(_whole_order(col))
     ).withColumn("_lo", F.col("_hi") - F.col("_f") + 1)
-    n = values.agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"))
+    n = values.count()
     ps = spark.createDataFrame([(p,) for p in probs], "p string").select(
-        F.col("p").cast("decimal(10,6)").alias("_p")
+        F.col("p").cast("decimal(10,6)").alias("_p"), F.lit(n).cast("decimal(38,0)").alias("_n")
     )
-    pos = ps.crossJoin(n).select(
+    pos = ps.select(
         "_p",
         F.least(F.greatest(F.ceil(F.col("_n") * F.col("_p")), F.lit(1)), F.col("_n")).cast("bigint").alias("_a"),
         F.least(F.greatest(F.floor(F.col("_n") * F.col("_p")) + 1, F.lit(1)), F.col("_n"))

@@ -119,21 +119,14 @@ def idf_factor(n_docs, df, idf: str = "plus_one"):
     raise ValueError(f"unknown idf formula {idf!r}")
 
 
-def tf_idf(tf_df: DataFrame, n_docs: DataFrame, idf: str = "plus_one") -> DataFrame:
-    """Score rows ``(term, doc_id, tf, df)`` with ``tf * idf``.
-
-    ``n_docs`` is a one-row DataFrame with column ``n``; crossing with it is a
-    broadcast of one row, planned inside the same job.
-    """
-    scored = tf_df.crossJoin(F.broadcast(n_docs.select(F.col("n").cast("double").alias("_n"))))
-    return scored.withColumn("tf_idf", F.col("tf") * idf_factor(F.col("_n"), F.col("df"), idf)).drop(
-        "_n"
-    )
+def tf_idf(tf_df: DataFrame, n_docs: int, idf: str = "plus_one") -> DataFrame:
+    """Score rows ``(term, doc_id, tf, df)`` with ``tf * idf`` for a corpus of ``n_docs`` documents."""
+    return tf_df.withColumn("tf_idf", F.col("tf") * idf_factor(F.lit(float(n_docs)), F.col("df"), idf))
 
 
-def count_documents(docs: DataFrame, doc_col: str = "doc_id") -> DataFrame:
-    """One row ``n``: the number of distinct documents."""
-    return docs.agg(F.count_distinct(F.col(doc_col)).alias("n"))
+def count_documents(docs: DataFrame, doc_col: str = "doc_id") -> int:
+    """The number of distinct documents."""
+    return docs.agg(F.count_distinct(F.col(doc_col)).alias("n")).first()["n"]
 
 
 def tf_idf_value(tf: int, df: int, n: int, idf: str = "plus_one") -> float:

@@ -304,7 +304,7 @@ def tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = classified.filter("accepted").select("doc_id", "text")
     tf = stored(ops.term_frequency(docs), f"{folder}/tf")
     files.write_text(tf, f"{folder}/tf_lines")
-    tf_df = ops.attach_document_frequency(tf)
+    tf_df = stored(ops.attach_document_frequency(tf), f"{folder}/tf_df")
     files.write_text(tf_df, f"{folder}/tf_df_lines")
     scored = stored(ops.tf_idf(tf_df, ops.count_documents(docs), "plus_one"), f"{folder}/tf_idf")
     files.write_text(scored, f"{folder}/tf_idf_lines")

@@ -284,17 +284,15 @@ def trend_report(latest_states: DataFrame, last_interval: int) -> DataFrame:
 
 def trend_exact(partials: DataFrame) -> DataFrame:
     """Closed form of the decayed score from all partial sums, for checks and recovery."""
-    last = partials.agg(F.max("interval").alias("_T"))
+    last = partials.agg(F.max("interval")).first()[0]
     per = (
         partials.filter(F.col("tag").isNotNull())
         .groupBy("tag", "interval")
         .agg(F.sum("net").alias("net"), F.sum("words").alias("words"))
     )
     x = F.when(F.col("words") != 0, F.col("net") / F.col("words")).otherwise(F.lit(0.0))
-    return (
-        per.crossJoin(F.broadcast(last))
-        .groupBy("tag")
-        .agg(F.sum(x * F.pow(F.lit(DECAY), F.col("_T") - F.col("interval") + 1)).alias("score"))
+    return per.groupBy("tag").agg(
+        F.sum(x * F.pow(F.lit(DECAY), F.lit(last) - F.col("interval") + 1)).alias("score")
     )
 
 
