@@ -157,7 +157,10 @@ def score_sentiment(
         toks, overlap = split_whitespace(text_col), "both"
     else:
         raise ValueError(f"unknown sentiment mode {mode!r}")
-    return df.select(*keep, *sentiment_columns(toks, lists, overlap, at))
+    # Tokens are cut once per row in their own projection; every count reads them.
+    staged = df.select(*keep, *([at.alias("_at")] if at is not None else []), toks.alias("_toks"))
+    at_col = F.col("_at") if at is not None else None
+    return staged.select(*keep, *sentiment_columns(F.col("_toks"), lists, overlap, at_col))
 
 
 def hashtag_sentiment(
@@ -171,14 +174,16 @@ def hashtag_sentiment(
     """
     text = F.lower(F.col(text_col)) if lower else F.col(text_col)
     if mode == "token":
-        tags = F.array_distinct(F.filter(split_space(text), lambda x: x.rlike(HASHTAG_TOKEN)))
-        toks, overlap = split_space(text), "positive"
+        staged = df.select(split_space(text).alias("_toks"))
+        tags = F.array_distinct(F.filter("_toks", lambda x: x.rlike(HASHTAG_TOKEN)))
+        overlap = "positive"
     elif mode == "scan":
-        tags = extract_hashtags(text, "scan")
-        toks, overlap = split_whitespace(text), "both"
+        staged = df.select(text.alias("_text")).select("_text", split_whitespace("_text").alias("_toks"))
+        tags = extract_hashtags("_text", "scan")
+        overlap = "both"
     else:
         raise ValueError(f"unknown sentiment mode {mode!r}")
-    scored = df.select(tags.alias("tags"), *sentiment_columns(toks, lists, overlap))
+    scored = staged.select(tags.alias("tags"), *sentiment_columns(F.col("_toks"), lists, overlap))
     return tag_scores(scored.select(F.explode("tags").alias("tag"), "pos", "neg", "n_words"))
 
 
