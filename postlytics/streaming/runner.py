@@ -3,8 +3,8 @@
 Every stream here is an ordinary Structured Streaming query with a
 checkpoint folder, so a stopped job resumes where it left off. Jobs that
 need whole-batch logic (joins to static tables, per-batch aggregation, user
-SQL) use ``foreachBatch`` and write each batch under its own ``batch_id``
-partition, overwriting it on a retry: a replayed batch replaces its rows,
+SQL) use ``foreachBatch`` and write each batch into its own ``batch_id``
+folder, overwriting it on a retry: a replayed batch replaces its rows,
 never duplicates them.
 """
 
@@ -52,14 +52,21 @@ def run_to_files(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet"
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing a previous attempt."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*(partition_by or []), "batch_id")
-        .parquet(sink)
-    )
+    """Write one micro-batch's rows to ``sink/batch_id=<id>``, replacing a previous attempt.
+
+    Each batch owns its folder, so a replayed batch overwrites only what its
+    first attempt wrote, with a plain static overwrite (no per-partition
+    moves at commit). Readers see ``batch_id`` as a partition column.
+    """
+    w = df
+    if partition_by:
+        # Rows of one partition value go to few tasks (few files per folder);
+        # adaptive execution splits a value too large for one task.
+        w = df.hint("rebalance", *partition_by)
+    writer = w.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{sink}/batch_id={batch_id}")
 
 
 def run_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
