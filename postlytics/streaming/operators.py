@@ -311,7 +311,10 @@ def frequent_summary(counts: DataFrame, group: str, k: int = COUNTERS) -> DataFr
     the true count and fall short by at most total / (k + 1).
     """
     w = Window.partitionBy(group).orderBy(F.col("cnt").desc(), F.col("tag"))
-    ranked = counts.withColumn("_r", F.row_number().over(w))
+    # One ``<= k + 1`` filter on the row number lets Spark cut every group to
+    # k + 1 rows inside each partition before the shuffle, so a busy window
+    # never sends all of its tags to one task.
+    ranked = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k + 1)
     cut = ranked.filter(F.col("_r") == k + 1).select(group, F.col("cnt").alias("_cut"))
     top = ranked.filter(F.col("_r") <= k).join(cut, group, "left")
     est = F.col("cnt") - F.coalesce(F.col("_cut"), F.lit(0))
