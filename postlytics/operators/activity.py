@@ -7,10 +7,12 @@ that share into one task. Sessions are therefore computed in two levels:
 1. events are windowed per ``(user_id, time bucket)`` (an hour by default),
    which splits a heavy user into many independent groups;
 2. a small table with one row per ``(user_id, bucket)`` carries what crosses
-   bucket edges: the last event time of the previous non-empty bucket and the
-   number of sessions started before the bucket.
+   bucket edges: whether the bucket's first event starts a session (its gap
+   to the previous non-empty bucket) and the number of sessions started
+   before the bucket.
 
-Both levels are ordinary windows and joins on ``(user_id, bucket)``.
+Both levels are ordinary windows and a join on ``(user_id, bucket)``; the
+events are shuffled once.
 """
 
 from __future__ import annotations
@@ -51,42 +53,54 @@ def sessionize(
 
     A session starts at a user's first event and wherever the gap to the
     user's previous event is strictly more than ``gap_seconds``.
+
+    Events are shuffled once, by ``(user, bucket)``. Inside a bucket a window
+    finds the gaps and counts the sessions that start after the bucket's
+    first event. Whether that first event starts a session, and how many
+    sessions the user started in earlier buckets, comes from a table of one
+    row per ``(user, bucket)``, joined back on the same keys.
     """
+    gap = gap_seconds * 1_000_000
     us = F.unix_micros(F.col(time_col))
     ev = events.withColumn("_b", F.floor(us / (bucket_seconds * 1_000_000)))
-    per_bucket = Window.partitionBy(user_col).orderBy("_b")
-
-    # Last event time of the user's previous non-empty bucket.
-    edges = (
-        ev.groupBy(user_col, "_b")
-        .agg(F.max(time_col).alias("_last"))
-        .withColumn("_prev_last", F.lag("_last").over(per_bucket))
-        .drop("_last")
-    )
     in_bucket = Window.partitionBy(user_col, "_b").orderBy(time_col, order_col)
-    prev = F.coalesce(F.lag(time_col).over(in_bucket), F.col("_prev_last"))
-    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(prev)
-    starts = (
-        ev.join(edges, [user_col, "_b"])
-        .withColumn("_start", F.when(prev.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-        .withColumn("_run", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    prev = F.lag(time_col).over(in_bucket)
+    inner_start = F.when(prev.isNotNull() & (us - F.unix_micros(prev) > gap), 1).otherwise(0)
+    marked = ev.withColumn("_inner", inner_start).withColumn(
+        "_run", F.sum("_inner").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
-    # Sessions started in earlier buckets of the same user.
-    offsets = (
-        starts.groupBy(user_col, "_b")
-        .agg(F.sum("_start").alias("_n"))
+    per_user = Window.partitionBy(user_col).orderBy("_b")
+    buckets = (
+        marked.groupBy(user_col, "_b")
+        .agg(
+            F.min(time_col).alias("_first"),
+            F.max(time_col).alias("_last"),
+            F.sum("_inner").alias("_inner_n"),
+        )
+        .withColumn("_prev_last", F.lag("_last").over(per_user))
+        .withColumn(
+            "_first_start",
+            F.when(
+                F.col("_prev_last").isNull()
+                | (F.unix_micros("_first") - F.unix_micros("_prev_last") > gap),
+                1,
+            ).otherwise(0),
+        )
         .withColumn(
             "_offset",
             F.coalesce(
-                F.sum("_n").over(per_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+                F.sum(F.col("_first_start") + F.col("_inner_n")).over(
+                    per_user.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
             ),
         )
-        .drop("_n")
+        .select(user_col, "_b", (F.col("_offset") + F.col("_first_start")).alias("_base"))
     )
     return (
-        starts.join(offsets, [user_col, "_b"])
-        .withColumn("session_id", (F.col("_offset") + F.col("_run")).cast("int"))
-        .drop("_b", "_prev_last", "_start", "_run", "_offset")
+        marked.join(buckets, [user_col, "_b"])
+        .withColumn("session_id", (F.col("_base") + F.col("_run")).cast("int"))
+        .drop("_b", "_inner", "_run", "_base")
     )
 
 
