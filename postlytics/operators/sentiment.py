@@ -21,6 +21,8 @@ from postlytics.functions.text import HASHTAG_TOKEN, extract_hashtags, split_spa
 
 # Largest word list held as a literal set in every task.
 MAX_LEXICON_WORDS = 200_000
+# The two lists a line can belong to.
+LISTS = ("positive", "negative")
 
 
 class MissingWordList(ValueError):
@@ -54,8 +56,9 @@ def load_lexicon(lines: DataFrame) -> DataFrame:
 
 def check_lists_present(lines: DataFrame) -> None:
     """Raise ``MissingWordList`` when the positive or negative list has no lines."""
-    present = {r["polarity"] for r in lines.groupBy("polarity").count().collect()}
-    missing = {"positive", "negative"} - present
+    listed = lines.filter(F.col("polarity").isin(*LISTS))
+    present = {r["polarity"] for r in listed.groupBy("polarity").count().collect()}
+    missing = set(LISTS) - present
     if missing:
         raise MissingWordList(f"word list has no lines: {', '.join(sorted(missing))}")
 
@@ -72,23 +75,34 @@ class WordLists:
 
     @classmethod
     def from_lines(cls, lines: DataFrame, require_both: bool = True) -> "WordLists":
-        if require_both:
-            check_lists_present(lines)
-        entries = lexicon_entries(lines)
+        """Load both lists in one job: each word with its start, plus which lists have lines.
+
+        At most ``MAX_LEXICON_WORDS`` entries reach the driver; more raise.
+        """
+        lists = F.col("polarity").isin(*LISTS)
         since = (
-            entries.groupBy("polarity", "word")
+            lexicon_entries(lines.filter(lists))
+            .groupBy("polarity", "word")
             .agg(
                 F.when(F.count_if(F.col("added_at").isNull()) > 0, F.lit(None))
                 .otherwise(F.min("added_at"))
                 .alias("since")
             )
         )
-        n = since.count()
-        if n > MAX_LEXICON_WORDS:
-            raise ValueError(f"word lists hold {n} entries, more than {MAX_LEXICON_WORDS}")
+        present = lines.filter(lists).groupBy("polarity").agg(
+            F.lit(None).cast("string").alias("word"), F.lit(None).cast("timestamp").alias("since")
+        )
+        rows = present.unionByName(since).limit(MAX_LEXICON_WORDS + len(LISTS) + 1).collect()
+        words = [r for r in rows if r["word"] is not None]
+        if len(words) > MAX_LEXICON_WORDS:
+            raise ValueError(f"word lists hold more than {MAX_LEXICON_WORDS} entries")
+        if require_both:
+            missing = set(LISTS) - {r["polarity"] for r in rows if r["word"] is None}
+            if missing:
+                raise MissingWordList(f"word list has no lines: {', '.join(sorted(missing))}")
         pos: dict[str, datetime | None] = {}
         neg: dict[str, datetime | None] = {}
-        for r in since.collect():
+        for r in words:
             (pos if r["polarity"] == "positive" else neg)[r["word"]] = r["since"]
         return cls(pos, neg)
 
