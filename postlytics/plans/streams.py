@@ -271,8 +271,12 @@ def stream_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.merge_window_counts(read_batches(spark, f"{folder}/partials", schema))
 
 
-def _scoring_batches(spark: SparkSession, base_dir: str, folder: str, english_only: bool = False):
-    """A ``foreachBatch`` function writing scored posts, and the profiles it uses.
+def _scoring_batches(spark: SparkSession, base_dir: str, folder: str, english_only: bool = False,
+                     outputs: tuple[str, ...] = ("stats",)):
+    """A ``foreachBatch`` function writing scored posts and/or window statistics.
+
+    ``outputs`` names what each batch writes: ``scored`` (one row per post)
+    and ``stats`` (one partial row per window).
 
     The word lists are loaded (and checked) before the stream starts; each
     batch reloads them, so lines added to the lists while the stream runs
@@ -291,8 +295,10 @@ def _scoring_batches(spark: SparkSession, base_dir: str, folder: str, english_on
         if profiles is not None:
             posts = english(posts, profiles)
         scored = ops.score_at_arrival(posts, lists)
-        write_batch(scored, f"{folder}/scored", batch_id)
-        write_batch(ops.window_stats(scored), f"{folder}/stats", batch_id)
+        if "scored" in outputs:
+            write_batch(scored, f"{folder}/scored", batch_id)
+        if "stats" in outputs:
+            write_batch(ops.window_stats(scored), f"{folder}/stats", batch_id)
 
     return each
 
@@ -300,7 +306,8 @@ def _scoring_batches(spark: SparkSession, base_dir: str, folder: str, english_on
 def stream_score_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each post of the stream scored against the word lists in force at its arrival."""
     folder = run_folder(spark, "stream_score_sentiment")
-    run_batches(_feed_stream(spark, base_dir), _scoring_batches(spark, base_dir, folder), f"{folder}/checkpoint")
+    run_batches(_feed_stream(spark, base_dir), _scoring_batches(spark, base_dir, folder, outputs=("scored",)),
+                f"{folder}/checkpoint")
     schema = T._parse_datatype_string("msg_id bigint, arrived_at timestamp, pos int, neg int, n_words int")
     return read_batches(spark, f"{folder}/scored", schema).select("msg_id", "pos", "neg", "n_words")
 
