@@ -111,3 +111,25 @@ def test_english_sentiment_matches_batch_chain(spark, sf001):
     want = ops.merge_window_stats(ops.window_stats(ops.score_at_arrival(posts, lists)))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
     assert got.count() > 0
+
+
+def test_state_across_out_of_order_batches(spark, sf001, duck):
+    # The feed split into four files interleaved in time, one file per micro-batch:
+    # every batch holds posts from all intervals, so per-batch partials of the same
+    # window or hour must merge to the single-batch result.
+    from postlytics.session import run_folder
+
+    land = run_folder(spark, "test_landing")
+    feed = read_table(spark, sf001, "post_feed")
+    feed.withColumn("_part", F.col("msg_id") % 4).write.partitionBy("_part").parquet(f"{land}/staged")
+    for i in range(4):
+        spark.read.parquet(f"{land}/staged/_part={i}").write.parquet(f"{land}/feed/{i}")
+    stream = spark.readStream.schema(FEED).option("maxFilesPerTrigger", "1") \
+        .option("recursiveFileLookup", "true").parquet(f"{land}/feed")
+    lexicon = read_table(spark, sf001, "lexicon_lines")
+    got = plans.hashtag_trend(spark, stream, lexicon, run_folder(spark, "test_trend"))
+    assert_same_rows(got, duck, plans.STREAM_HASHTAG_TREND_SQL)
+    stream2 = spark.readStream.schema(FEED).option("maxFilesPerTrigger", "1") \
+        .option("recursiveFileLookup", "true").parquet(f"{land}/feed")
+    life = plans.lifetime_sentiment(spark, stream2, sf001, run_folder(spark, "test_life"))
+    assert_same_rows(life, duck, plans.STREAM_LIFETIME_SENTIMENT_SQL)
