@@ -23,7 +23,7 @@ from postlytics.session import run_folder, stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-KNOWN_UNITS = 3_000_000
+KNOWN_UNITS = 1_500_000
 # Letters outside ASCII that have one lower-case form and no other spelling.
 _PLAIN_LETTERS = "À-ÖØ-öø-įı-ɏ"
 _SPACE, _LETTER, _DIGIT, _MARK, _APOSTROPHE = range(5)
