@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import strip_trailing_ascii_ws
-from postlytics.sources.feed import is_post, json_string, parsed_json
+from postlytics.sources.feed import has_key, is_object, is_post, json_string, parsed_json
 
 ARRIVAL_ORDER = ["arrived_at", "feed_partition", "msg_offset"]
 
@@ -25,14 +25,9 @@ def parse_json_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def json_keys(value: str = "value"):
-    """Top-level keys of a JSON object text; null for anything else."""
-    return F.json_object_keys(F.col(value))
-
-
 def head_records(feed: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` messages that are JSON objects, in arrival order."""
-    records = feed.filter(json_keys().isNotNull())
+    records = feed.filter(is_object(parsed_json("value")))
     return records.orderBy(*ARRIVAL_ORDER).limit(n).select("msg_id", "arrived_at", "value")
 
 
@@ -41,7 +36,7 @@ def capture_posts(feed: DataFrame, n: int = 1000) -> DataFrame:
 
     A string text loses its trailing ASCII whitespace; any other value gives null.
     """
-    has_text = F.coalesce(F.array_contains(json_keys(), "text"), F.lit(False))
+    has_text = has_key(parsed_json("value"), "text")
     kept = feed.filter(has_text).orderBy(*ARRIVAL_ORDER).limit(n)
     text = json_string(parsed_json("value"), "$.text")
     return kept.select("msg_id", strip_trailing_ascii_ws(text).alias("text"))

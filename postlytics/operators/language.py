@@ -5,13 +5,13 @@ Training counts trigrams per language over labelled samples and keeps the
 scored by summing, per language, the weights of its trigrams found in that
 language's profile; the highest sum wins, ties going to the smaller code.
 
-The profiles hold at most ``languages x top_k`` rows (checked), so they are
-broadcast to the scoring join; scoring groups the matches of each distinct
-text, never a whole language.
+Detection uses ``top_k`` trigrams of each of ``LANGUAGES``, which go with the
+code to every task, so it needs no shuffle.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +21,8 @@ UNICODE_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{202
 # Trigrams kept per language.
 TOP_K = 300
 
-# Largest profile table that is broadcast.
-MAX_PROFILE_ROWS = 100_000
+# Languages that texts are told apart in; others have a profile but are never detected.
+LANGUAGES = ("de", "en", "es", "fr", "ja", "pt")
 
 
 def normalize_for_trigrams(text: Column | str) -> Column:
@@ -88,35 +88,36 @@ def has_letters(text: Column | str) -> Column:
     return F.coalesce(t.rlike(r"\p{L}"), F.lit(False))
 
 
-def detect_texts(texts: DataFrame, profiles: DataFrame, text_col: str = "text") -> DataFrame:
-    """Label each distinct text: ``(text, detected)``; null when it has no letters.
-
-    A text with letters but no profile trigram scores zero everywhere and so
-    takes the smallest language code.
-    """
-    n_profile = profiles.count()
-    if n_profile > MAX_PROFILE_ROWS:
-        raise ValueError(f"profile table has {n_profile} rows, more than {MAX_PROFILE_ROWS}")
-    distinct = texts.select(F.col(text_col).alias("_t")).filter(F.col("_t").isNotNull()).distinct()
-    grams = explode_trigrams(distinct, "_t", "_t")
-    prof = F.broadcast(profiles.select("trigram", "lang", "weight"))
-    sums = grams.join(prof, "trigram").groupBy("_t", "lang").agg(F.sum("weight").alias("_s"))
-    best = sums.groupBy("_t").agg(F.min_by("lang", F.struct((-F.col("_s")).alias("s"), "lang")).alias("_best"))
-    langs = sorted(r.lang for r in profiles.select("lang").distinct().collect())
-    fallback = F.lit(langs[0]) if langs else F.lit(None).cast("string")
-    labelled = distinct.join(best, "_t", "left").select(
-        F.col("_t").alias(text_col),
-        F.when(has_letters("_t"), F.coalesce(F.col("_best"), fallback)).alias("detected"),
-    )
-    return labelled
-
-
 def detect_language(
     df: DataFrame, profiles: DataFrame, *keep: str, text_col: str = "text"
 ) -> DataFrame:
-    """``keep`` columns of every row with the language detected from its text."""
-    labels = detect_texts(df.select(text_col), profiles, text_col)
-    return df.select(*keep, text_col).join(labels, text_col, "left").select(*keep, text_col, "detected")
+    """``keep`` columns of every row with ``detected``, the language of its text; null without letters.
+
+    Rows are labelled one by one, in time proportional to their length. A text
+    with letters but no profile trigram scores zero everywhere and so takes the
+    smallest language code.
+    """
+    rows = profiles.filter(F.col("lang").isin(*LANGUAGES)).select("trigram", "lang", "weight").collect()
+    languages = sorted({r.lang for r in rows})
+    weights: dict[str, list[tuple[int, int]]] = {}
+    for r in rows:
+        weights.setdefault(r.trigram, []).append((languages.index(r.lang), r.weight))
+
+    @F.pandas_udf("string")
+    def label(texts: pd.Series) -> pd.Series:
+        def best(text: str | None) -> str | None:
+            if text is None or not languages:
+                return None
+            sums = [0] * len(languages)
+            for at in range(len(text) - 2):
+                for language, weight in weights.get(text[at : at + 3], ()):
+                    sums[language] += weight
+            return languages[sums.index(max(sums))]
+
+        return texts.map(best, na_action="ignore").astype(object)
+
+    lettered = F.when(has_letters(text_col), normalize_for_trigrams(text_col))
+    return df.select(*keep, text_col, label(lettered).alias("detected"))
 
 
 def accuracy_report(predicted: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ from postlytics.sources.feed import is_post, parsed_json, post_fields
 from postlytics.sources.tables import FEED, POST, read_table
 from postlytics.streaming import operators as ops
 from postlytics.streaming.runner import (
+    is_missing,
     read_batches,
     read_stream,
     run_batches,
@@ -31,9 +33,6 @@ from postlytics.streaming.runner import (
     write_batch,
 )
 
-FEED_GLOB = "post_feed.parquet"
-POSTS_GLOB = "posts.parquet"
-
 _POST_MSG = """CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
                     THEN coalesce(json_type(value, '$.text') = 'VARCHAR', false) ELSE false END"""
 
@@ -169,11 +168,11 @@ SELECT tag, sum(x * pow(0.9, T - iv + 1)) AS score FROM x, last GROUP BY tag
 
 
 def _feed_stream(spark: SparkSession, base_dir: str):
-    return read_stream(spark, base_dir, FEED, glob=FEED_GLOB)
+    return read_stream(spark, f"{base_dir}/post_feed.parquet", FEED)
 
 
 def _posts_stream(spark: SparkSession, base_dir: str):
-    return read_stream(spark, base_dir, POST, glob=POSTS_GLOB)
+    return read_stream(spark, f"{base_dir}/posts.parquet", POST)
 
 
 def _lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,7 +191,9 @@ def relay(stream: DataFrame, sink: str, checkpoint: str, start: str = "earliest"
         marker = checkpoint.rstrip("/") + "_start"
         try:
             started = spark.read.parquet(marker).first()["started"]
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             spark.range(1).select(F.current_timestamp().alias("started")).write.mode("errorifexists").parquet(marker)
             started = spark.read.parquet(marker).first()["started"]
         stream = stream.filter(F.col("arrived_at") >= F.lit(started))
@@ -282,15 +283,14 @@ def _scoring_batches(spark: SparkSession, base_dir: str, folder: str, english_on
     batch reloads them, so lines added to the lists while the stream runs
     apply to messages arriving at or after their ``added_at``.
     """
-    lexicon = _lexicon(spark, base_dir)
-    sentiment.WordLists.from_lines(lexicon)
+    sentiment.WordLists.from_lines(_lexicon(spark, base_dir))
     profiles = None
     if english_only:
         profiles = stored(lang_ops.train_profiles(read_table(spark, base_dir, "lang_samples")),
                           f"{folder}/profiles")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        lists = sentiment.WordLists.from_lines(lexicon)
+        lists = sentiment.WordLists.from_lines(_lexicon(spark, base_dir))
         posts = ops.parse_text(batch, "arrived_at")
         if profiles is not None:
             posts = english(posts, profiles)
@@ -321,21 +321,20 @@ def stream_sentiment_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lifetime_sentiment(spark: SparkSession, feed: DataFrame, base_dir: str, folder: str) -> DataFrame:
-    """Window statistics with all-time maxima; the maxima also live in stream state.
+    """Window statistics with all-time maxima, which stream state carries from day to day.
 
-    A first query writes per-batch window statistics; a second query streams
-    those rows into a single state of all-time maxima (one row per window
-    and batch reaches it) and appends the running values to ``lifetime``.
-    Both resume from their checkpoints. The returned table is the exact
-    running maximum over the merged windows.
+    A first query writes per-batch window statistics; a second one folds them
+    into the largest counts of each day. Both resume from their checkpoints.
     """
     run_batches(feed, _scoring_batches(spark, base_dir, folder), f"{folder}/checkpoint")
-    stats_schema = T._parse_datatype_string(ops.STATS_PARTIAL_SCHEMA + ", batch_id bigint")
-    rows = spark.readStream.schema(stats_schema).parquet(f"{folder}/stats")
-    run_to_files(ops.lifetime_stream(rows.drop("batch_id")), f"{folder}/lifetime", f"{folder}/lifetime_checkpoint")
-    merged = ops.merge_window_stats(read_batches(spark, f"{folder}/stats", T._parse_datatype_string(
-        ops.STATS_PARTIAL_SCHEMA)))
-    return ops.with_lifetime_maxima(merged)
+    stats_schema = T._parse_datatype_string(ops.STATS_PARTIAL_SCHEMA)
+    merged = ops.merge_window_stats(read_batches(spark, f"{folder}/stats", stats_schema))
+    days_schema = T._parse_datatype_string(ops.DAY_MAXIMA_SCHEMA)
+    if merged.isEmpty():
+        return ops.with_lifetime_maxima(merged, spark.createDataFrame([], days_schema))
+    rows = spark.readStream.schema(stats_schema.add("batch_id", "long")).parquet(f"{folder}/stats")
+    run_to_files(ops.day_maxima_stream(rows.drop("batch_id")), f"{folder}/days", f"{folder}/days_checkpoint")
+    return ops.with_lifetime_maxima(merged, spark.read.schema(days_schema).parquet(f"{folder}/days"))
 
 
 def stream_lifetime_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -345,11 +344,11 @@ def stream_lifetime_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashtag_trend(spark: SparkSession, feed: DataFrame, lexicon: DataFrame, folder: str) -> DataFrame:
-    """Decaying hourly hashtag sentiment kept per tag in checkpointed state.
+    """Decaying hourly hashtag sentiment from sums that every micro-batch adds.
 
-    A first query writes per-batch ``(hour, tag, net, words)`` sums; a second
-    streams them into per-tag state (folded score, last folded hour, open
-    hours). The report decays every tag to the last hour holding any post.
+    Each batch writes its ``(hour, tag, net, words)`` sums to a folder of its
+    own, which a replay overwrites. The report adds them up per hour before it
+    takes ratios, so posts that arrive in any later batch count in their hour.
     """
     lists = sentiment.WordLists.from_lines(lexicon)
 
@@ -357,18 +356,8 @@ def hashtag_trend(spark: SparkSession, feed: DataFrame, lexicon: DataFrame, fold
         write_batch(ops.trend_partials(ops.parse_text(batch, "arrived_at"), lists), f"{folder}/partials", batch_id)
 
     run_batches(feed, each, f"{folder}/checkpoint")
-    schema = T._parse_datatype_string(ops.TREND_PARTIAL_SCHEMA + ", batch_id bigint")
-    partial_rows = spark.readStream.schema(schema).parquet(f"{folder}/partials")
-    run_to_files(ops.trend_stream(partial_rows.drop("batch_id")), f"{folder}/states",
-                 f"{folder}/states_checkpoint")
-    partials = read_batches(spark, f"{folder}/partials", T._parse_datatype_string(ops.TREND_PARTIAL_SCHEMA))
-    last = partials.agg(F.max("interval")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], "tag string, score double")
-    states = spark.read.schema(T._parse_datatype_string(ops.TREND_OUT_SCHEMA)).parquet(f"{folder}/states")
-    latest = states.groupBy("tag").agg(F.max_by(F.struct(*[c for c in states.columns if c != "tag"]),
-                                                 "version").alias("s")).select("tag", "s.*")
-    return ops.trend_report(latest, int(last))
+    schema = T._parse_datatype_string(ops.TREND_PARTIAL_SCHEMA)
+    return ops.trend_report(read_batches(spark, f"{folder}/partials", schema))
 
 
 def stream_hashtag_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -432,7 +421,7 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     posts = batch.select("msg_id", "arrived_at", v.alias("_v")).filter(is_post(F.col("_v")))
     keyed = posts.select("msg_id", partition_key_of().alias("partition_key"), *post_fields(F.col("_v")),
                          F.col("_v"))
-    keyed = keyed.persist()
+    keyed = stored(keyed, run_folder(batch.sparkSession, "ingest-batch"))
     write_batch(keyed.select(*INCREMENTAL_COLUMNS), f"{root}/tweets", batch_id, ["partition_key"])
     places = keyed.select(
         "partition_key",
@@ -440,11 +429,10 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, root: str) -> None:
           for f, n in zip(["id", "country_code", "country", "name", "full_name", "place_type"],
                           entities.PLACE_COLUMNS)],
     ).filter(F.col("country_code").isNotNull() & (F.col("country_code") != "")).distinct()
-    write_batch(places, f"{root}/places", batch_id, ["partition_key"])
+    write_batch(_not_written(places, f"{root}/places", batch_id), f"{root}/places", batch_id, ["partition_key"])
     users = keyed.select("partition_key", *user_fields(F.col("_v"))).distinct()
-    write_batch(users, f"{root}/users", batch_id, ["partition_key"])
-    keyed.unpersist()
-    all_users = batch.sparkSession.read.parquet(f"{root}/users")
+    write_batch(_not_written(users, f"{root}/users", batch_id), f"{root}/users", batch_id, ["partition_key"])
+    all_users = read_batches(batch.sparkSession, f"{root}/users", users.schema)
     (
         entities.unique_users(all_users)
         .write.mode("overwrite")
@@ -452,6 +440,19 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     )
 
 
+def _not_written(rows: DataFrame, sink: str, batch_id: int) -> DataFrame:
+    """``rows`` that no other batch has written to ``sink`` under the same partition key."""
+    schema = T.StructType([*rows.schema, T.StructField("batch_id", T.LongType())])
+    try:
+        written = rows.sparkSession.read.schema(schema).parquet(sink).filter(F.col("batch_id") != batch_id)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return rows
+    keys = rows.select("partition_key").distinct()
+    return rows.subtract(written.join(keys, "partition_key", "left_semi").select(*rows.columns))
+
+
 def user_fields(v):
     """The ten flat user columns read from a parsed feed post."""
 
@@ -488,7 +489,9 @@ def ingest_incremental_into(feed_stream: DataFrame, root: str) -> DataFrame:
     )
     try:
         tweets = spark.read.schema(schema).parquet(f"{root}/tweets")
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         tweets = spark.createDataFrame([], schema)
     return tweets.select(*INCREMENTAL_COLUMNS)
 

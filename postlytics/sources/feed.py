@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 from postlytics.functions.time import parse_post_time
 
 
+_END = "end of message"
+
+
 def parsed_json(value: Column | str) -> Column:
-    """The message as a VARIANT, or null when it is not valid JSON."""
+    """The message as a VARIANT, or null when it is not one valid JSON value.
+
+    The parser ignores what follows a value. So the message is read as the
+    first of two array elements, the second being a mark that must be there.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(v)
+    marked = F.try_parse_json(F.concat(F.lit("["), v, F.lit(f', "{_END}"]')))
+    whole = F.try_variant_get(marked, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def json_type(v: Column, path: str) -> Column:
@@ -64,10 +73,3 @@ def feed_posts(feed: DataFrame, *keep: str) -> DataFrame:
         feed.select(*keep, parsed_json("value").alias("v"))
         .filter(is_post(F.col("v")))
     )
-
-
-def feed_texts(feed: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns plus the string ``text`` of every post message."""
-    return feed_posts(feed, *keep).select(
-        *keep, F.try_variant_get("v", "$.text", "string").alias("text")
-    )

@@ -87,16 +87,17 @@ def merge_window_stats(partials: DataFrame) -> DataFrame:
     )
 
 
-def with_lifetime_maxima(stats: DataFrame) -> DataFrame:
+def with_lifetime_maxima(stats: DataFrame, day_maxima: DataFrame) -> DataFrame:
     """Each window with the largest maxima over it and all earlier windows.
 
-    A running maximum in two levels, so no single task sees every window:
-    per UTC day a maximum, a prefix maximum over the (few) days, and a
-    running maximum inside each day.
+    A running maximum in two levels, so no single task sees every window: a
+    prefix maximum over the (few) days of ``day_maxima``, of which the newest
+    versions count, and a running maximum inside each day.
     """
-    day = F.floor(F.unix_seconds("window_start") / 86400)
-    s = stats.withColumn("_day", day)
-    per_day = s.groupBy("_day").agg(F.max("max_positive").alias("_dp"), F.max("max_negative").alias("_dn"))
+    s = stats.withColumn("_day", day_of("window_start"))
+    per_day = day_maxima.groupBy(F.col("day").alias("_day")).agg(
+        F.max_by("max_positive", "version").alias("_dp"), F.max_by("max_negative", "version").alias("_dn")
+    )
     before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select(
         "_day", F.max("_dp").over(before).alias("_cp"), F.max("_dn").over(before).alias("_cn")
@@ -116,52 +117,28 @@ def with_lifetime_maxima(stats: DataFrame) -> DataFrame:
     )
 
 
-LIFETIME_STATE_SCHEMA = "max_positive int, max_negative int"
-LIFETIME_OUT_SCHEMA = (
-    "window_start timestamp, max_positive int, max_negative int, "
-    "lifetime_max_positive int, lifetime_max_negative int"
-)
+LIFETIME_STATE_SCHEMA = "version bigint, max_positive int, max_negative int"
+DAY_MAXIMA_SCHEMA = "day bigint, version bigint, max_positive int, max_negative int"
 
 
-def lifetime_state_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold per-window maxima into all-time maxima kept in checkpointed state.
+def day_of(ts: str) -> F.Column:
+    return F.floor(F.unix_seconds(ts) / 86400).cast("bigint")
 
-    The key is constant; its rows are one per window and batch, so the
-    state sees windows, never single posts. Rows are taken in window order.
-    """
-    if state.exists:
-        best_p, best_n = state.get
-    else:
-        best_p, best_n = None, None
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values("window_start")
-    out_p, out_n = [], []
-    for p, n in zip(rows["max_positive"], rows["max_negative"]):
-        if pd.notna(p):
-            best_p = int(p) if best_p is None else max(best_p, int(p))
-        if pd.notna(n):
-            best_n = int(n) if best_n is None else max(best_n, int(n))
-        out_p.append(best_p)
-        out_n.append(best_n)
-    state.update((best_p, best_n))
-    yield pd.DataFrame(
-        {
-            "window_start": rows["window_start"].to_numpy(),
-            "max_positive": rows["max_positive"].astype("Int32"),
-            "max_negative": rows["max_negative"].astype("Int32"),
-            "lifetime_max_positive": pd.array(out_p, dtype="Int32"),
-            "lifetime_max_negative": pd.array(out_n, dtype="Int32"),
-        }
-    )
+
+def day_maxima_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one day's window maxima into the state and report it under a new version."""
+    version, *best = state.get if state.exists else (0, 0, 0)
+    for batch in batches:
+        if len(batch):
+            best = [max(b, int(batch[c].max())) for b, c in zip(best, ("max_positive", "max_negative"))]
+    state.update((version + 1, *best))
+    yield pd.DataFrame([[key[0], version + 1, *best]], columns=["day", "version", "max_positive", "max_negative"])
 
 
-def lifetime_stream(stats_rows: DataFrame) -> DataFrame:
-    """Streaming all-time maxima over a stream of per-window statistic rows."""
-    keyed = stats_rows.select(F.lit(0).alias("_k"), *stats_rows.columns)
-    return keyed.groupBy("_k").applyInPandasWithState(
-        lifetime_state_step, LIFETIME_OUT_SCHEMA, LIFETIME_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def day_maxima_stream(stats_rows: DataFrame) -> DataFrame:
+    """Largest counts of every UTC day so far, kept in stream state; its rows are windows, not posts."""
+    return stats_rows.withColumn("day", day_of("window_start")).groupBy("day").applyInPandasWithState(
+        day_maxima_step, DAY_MAXIMA_SCHEMA, LIFETIME_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -198,92 +175,11 @@ def trend_partials(posts: DataFrame, lists: sentiment.WordLists, seconds: int =
     return sums.unionByName(busy)
 
 
-TREND_STATE_SCHEMA = (
-    "version bigint, score double, last bigint, open_intervals array<bigint>, "
-    "open_net array<bigint>, open_words array<bigint>"
-)
-TREND_OUT_SCHEMA = (
-    "tag string, version bigint, score double, last bigint, open_intervals array<bigint>, "
-    "open_net array<bigint>, open_words array<bigint>"
-)
-# Intervals newer than a tag's newest interval minus this many stay open, so
-# partial sums that arrive a little late are still added exactly.
-OPEN_INTERVALS = 24
-
-
-def _x(net: int, words: int) -> float:
-    return net / words if words else 0.0
-
-
-def trend_state_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one tag's decayed score: folded score at interval ``last`` plus open sums.
+def trend_report(partials: DataFrame) -> DataFrame:
+    """Score of every tag at the last busy interval ``T``: the sum of ``x(t) * 0.9^(T - t + 1)``.
 
-    Each interval, idle ones too, sets ``s = 0.9 * (s + x)``; idle decay is
-    applied lazily as ``0.9 ** gap`` when an interval is folded in.
+    ``x(t)`` is the ratio of an interval's sums over all batches.
     """
-    (tag,) = key
-    if state.exists:
-        version, score, last, ivs, nets, words = state.get
-        open_ = {int(i): [int(a), int(b)] for i, a, b in zip(ivs, nets, words)}
-    else:
-        version, score, last, open_ = 0, 0.0, None, {}
-    version += 1
-    for b in batches:
-        for i, a, w in zip(b["interval"], b["net"], b["words"]):
-            cur = open_.setdefault(int(i), [0, 0])
-            cur[0] += int(a)
-            cur[1] += int(w)
-    if open_:
-        newest = max(open_)
-        for i in sorted(t for t in open_ if t < newest - OPEN_INTERVALS):
-            a, w = open_.pop(i)
-            if last is not None and i <= last:
-                score += _x(a, w) * DECAY ** (last - i + 1)
-                continue
-            gap = 0 if last is None else i - last - 1
-            score = DECAY * (score * DECAY**gap + _x(a, w))
-            last = i
-    ivs = sorted(open_)
-    state.update((version, float(score), last, ivs, [open_[i][0] for i in ivs], [open_[i][1] for i in ivs]))
-    yield pd.DataFrame(
-        {
-            "tag": [tag],
-            "version": [version],
-            "score": [float(score)],
-            "last": pd.array([last], dtype="Int64"),
-            "open_intervals": [ivs],
-            "open_net": [[open_[i][0] for i in ivs]],
-            "open_words": [[open_[i][1] for i in ivs]],
-        }
-    )
-
-
-def trend_stream(partials: DataFrame) -> DataFrame:
-    """Per-tag decayed-score state over a stream of per-interval partial sums."""
-    return partials.filter(F.col("tag").isNotNull()).groupBy("tag").applyInPandasWithState(
-        trend_state_step, TREND_OUT_SCHEMA, TREND_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def trend_report(latest_states: DataFrame, last_interval: int) -> DataFrame:
-    """Score of every tag at the common last interval ``T``, idle decay included.
-
-    ``s(T) = s(last) * 0.9^(T - last) + sum over open intervals t of x(t) * 0.9^(T - t + 1)``.
-    """
-    t = F.lit(last_interval).cast("double")
-    folded = F.coalesce(F.col("score") * F.pow(F.lit(DECAY), t - F.col("last")), F.lit(0.0))
-    opened = F.aggregate(
-        F.arrays_zip("open_intervals", "open_net", "open_words"),
-        F.lit(0.0),
-        lambda acc, o: acc
-        + F.when(o["open_words"] != 0, o["open_net"] / o["open_words"]).otherwise(F.lit(0.0))
-        * F.pow(F.lit(DECAY), t - o["open_intervals"] + 1),
-    )
-    return latest_states.select("tag", (folded + opened).alias("score"))
-
-
-def trend_exact(partials: DataFrame) -> DataFrame:
-    """Closed form of the decayed score from all partial sums, for checks and recovery."""
     last = partials.agg(F.max("interval")).first()[0]
     per = (
         partials.filter(F.col("tag").isNotNull())

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,19 +21,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 def read_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: T.StructType,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """A file stream over ``folder``: every file present now and arriving later."""
+    """A stream of the table at ``path``: one file, or a folder with all files there now and later."""
     r = spark.readStream.schema(schema).format(fmt)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.load(folder)
+    # as a pattern, a path may name a file as well as a folder
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return r.load(f"{parent}/{{{name}}}")
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written to its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def drain(query: StreamingQuery) -> None:
@@ -87,8 +92,10 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType | None = N
     is given.
     """
     try:
-        return spark.read.parquet(sink).drop("batch_id")
-    except Exception:
         if schema is None:
+            return spark.read.parquet(sink).drop("batch_id")
+        return spark.read.schema(schema).parquet(sink).select(*schema.names)
+    except AnalysisException as error:
+        if schema is None or not is_missing(error):
             raise
         return spark.createDataFrame([], schema)

@@ -1,9 +1,11 @@
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from postlytics.operators import feed as feed_ops
 from postlytics.plans import streams as plans
 from postlytics.sources.tables import FEED, read_table
 from postlytics.streaming import operators as ops
@@ -133,3 +135,46 @@ def test_state_across_out_of_order_batches(spark, sf001, duck):
         .option("recursiveFileLookup", "true").parquet(f"{land}/feed")
     life = plans.lifetime_sentiment(spark, stream2, sf001, run_folder(spark, "test_life"))
     assert_same_rows(life, duck, plans.STREAM_LIFETIME_SENTIMENT_SQL)
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf001, tmp_path_factory):
+    """The same tables, each a folder of part files."""
+    base = str(tmp_path_factory.mktemp("folders"))
+    for name in ("post_feed", "posts", "lexicon_lines", "lang_samples"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("stream_relay", plans.STREAM_RELAY_SQL),
+        ("stream_users", plans.STREAM_USERS_SQL),
+        ("stream_sentiment_stats", plans.STREAM_SENTIMENT_STATS_SQL),
+        ("stream_hashtag_trend", plans.STREAM_HASHTAG_TREND_SQL),
+    ],
+)
+def test_streams_read_folders_of_part_files(spark, folder_tables, duck, name, sql):
+    assert_same_rows(getattr(plans, name)(spark, folder_tables), duck, sql)
+
+
+def test_messages_that_are_not_one_json_value_are_rejected(spark):
+    # made-up messages: two valid posts, then broken ones
+    values = ['{"text": "a"}', ' {"text": "b\\nc"} ', '{"text": "a"} junk', '{"text": "a"}, {}', '{"text": "a"}] x', "", None]
+    feed = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_id long, value string")
+    rows = {r.msg_id: r.status for r in feed_ops.parse_json_records(feed).collect()}
+    assert [rows[i] for i in range(len(values))] == ["parsed"] * 2 + ["rejected"] * 5
+
+
+def test_users_and_places_are_written_once_across_batches(spark, tmp_path):
+    # made-up messages: a batch without posts, then the same user twice in one interval
+    body = '{"text": "x", "user": {"id_str": "1", "name": "n"}, "place": {"id": "p", "country_code": "GB"}}'
+    schema = "msg_id long, arrived_at timestamp, value string"
+    at = datetime(2026, 11, 1, 12)
+    for batch_id, value in enumerate(["no post", body, body]):
+        batch = spark.createDataFrame([(batch_id, at, value)], schema)
+        plans.ingest_feed_batch(batch, batch_id, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/tweets").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/users").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/places").count() == 1
