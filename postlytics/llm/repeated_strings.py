@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm.text_arrays import map_rows, rolling_hashes, utf8_slices
+from postlytics.llm.text_arrays import map_rows, rolling_hashes, small_batches, utf8_slices
 from postlytics.session import run_folder, stored
 
 LENGTH = 200
@@ -227,7 +227,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "text").filter(F.octet_length("text") >= LENGTH)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keys = batch.column(0).to_numpy()
             for lo, _, data, offsets in utf8_slices(batch.column(1)):
                 at, _, _, hashes = anchors(data, offsets)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 WORD_BYTES = np.zeros(256, np.uint64)
 _letters = np.r_[48:58, 97:123, 128:256]
@@ -24,6 +25,15 @@ _ANY_BYTES = np.random.default_rng(13).integers(1, 1 << 63, 256, np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES``, so that copies made on the way stay small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def map_rows(
     df: DataFrame,
     fn: Callable[[pa.StructArray], dict[str, pa.Array]],
@@ -41,7 +51,7 @@ def map_rows(
     kept = StructType([StructField(f"c{i}", df.schema[c].dataType) for i, c in enumerate(names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = batch.column(0)
             made = fn(rows)
             yield pa.RecordBatch.from_arrays(
