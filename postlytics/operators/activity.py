@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.time import parse_post_time, utc_hour
-from postlytics.operators.entities import unique_users as unique_user_rows
 from postlytics.operators.ranking import top_counts
 
 
@@ -63,6 +62,8 @@ def sessionize(
     gap = gap_seconds * 1_000_000
     us = F.unix_micros(F.col(time_col))
     ev = events.withColumn("_b", F.floor(us / (bucket_seconds * 1_000_000)))
+    # The join below asks for these filters on one side only; stated here, both sides share one shuffle.
+    ev = ev.filter(F.col(user_col).isNotNull() & F.col("_b").isNotNull())
     in_bucket = Window.partitionBy(user_col, "_b").orderBy(time_col, order_col)
     prev = F.lag(time_col).over(in_bucket)
     inner_start = F.when(prev.isNotNull() & (us - F.unix_micros(prev) > gap), 1).otherwise(0)
@@ -134,7 +135,3 @@ def top_users_named(tweets: DataFrame, users: DataFrame, n: int = 10) -> DataFra
     names = users.select("user_id", "name").distinct()
     counts = names.join(per_user, "user_id").select("user_id", "name", "cnt")
     return top_counts(counts, ["user_id", "name"], n)
-
-
-def unique_users(users: DataFrame) -> DataFrame:
-    return unique_user_rows(users)

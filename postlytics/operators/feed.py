@@ -31,12 +31,15 @@ def head_records(feed: DataFrame, n: int = 10) -> DataFrame:
     return records.orderBy(*ARRIVAL_ORDER).limit(n).select("msg_id", "arrived_at", "value")
 
 
-def capture_posts(feed: DataFrame, n: int = 1000) -> DataFrame:
+def capture_posts(feed: DataFrame, n: int = 1000, raw: bool = False) -> DataFrame:
     """Text of the first ``n`` messages whose JSON object has a ``text`` key.
 
     A string text loses its trailing ASCII whitespace; any other value gives null.
+    ``raw`` returns the messages themselves, as ``value``.
     """
     has_text = has_key(parsed_json("value"), "text")
     kept = feed.filter(has_text).orderBy(*ARRIVAL_ORDER).limit(n)
+    if raw:
+        return kept.select("msg_id", "value")
     text = json_string(parsed_json("value"), "$.text")
     return kept.select("msg_id", strip_trailing_ascii_ws(text).alias("text"))

@@ -1,16 +1,15 @@
 """Pseudonymised reply graph, topic edges, adjacency lists and topic quantiles.
 
 The graph has one row per hashtag of each tagged post, joined to the hashtags
-of the post it replies to. Posts that reply to nothing (most of them) never
-enter the join: a null key would send them all to one shuffle partition, so
-they bypass it and are unioned back with a null ``topic_replied``. The join
-runs on the raw ids, which are shorter than their hashes; hashing happens
-after it and gives the same matches.
+of the post it replies to. Most posts reply to nothing; a null key would send
+them all to one shuffle partition, so they are dealt by their own id instead
+and match nothing. The join runs on the raw ids, which are shorter than their
+hashes; hashing happens after it and gives the same matches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.hashing import salted_hash
@@ -65,16 +64,12 @@ def reply_graph(posts: DataFrame, salt: str, drop_null: bool = False) -> DataFra
     """
     rows = _tagged_rows(posts)
     targets = rows.select(F.col("id_str").alias("_target"), F.col("topic").alias("topic_replied"))
-    replies = rows.filter(F.col("reply_to").isNotNull())
-    joined = replies.join(targets, replies["reply_to"] == targets["_target"], "left").drop("_target")
     if drop_null:
-        joined = joined.filter(F.col("topic_replied").isNotNull())
-        graph = joined
+        graph = rows.join(targets, F.col("reply_to") == F.col("_target")).filter("topic_replied IS NOT NULL")
     else:
-        others = rows.filter(F.col("reply_to").isNull()).withColumn(
-            "topic_replied", F.lit(None).cast("string")
-        )
-        graph = joined.unionByName(others)
+        dealt = rows.withColumn("_key", F.coalesce("reply_to", "id_str"))
+        replied = (F.col("_key") == F.col("_target")) & F.col("reply_to").isNotNull()
+        graph = dealt.join(targets, replied, "left")
     return graph.select(
         parse_post_time("created_at").alias("dt"),
         salted_hash("id_str", salt).alias("tweet_id"),
@@ -122,35 +117,22 @@ def exact_quantiles(values: DataFrame, col: str = "cnt", probs=QUANTILE_PROBS) -
     positive counts sum to at least k(k+1)/2, so the histogram holds at most
     sqrt(2 * total) rows and its running sum is small enough for one task.
     """
-    spark = values.sparkSession
     hist = values.groupBy(col).agg(F.count(F.lit(1)).alias("_f"))
-    ordered = hist.withColumn(
-        "_hi", F.sum("_f").over(_whole_order(col))
-    ).withColumn("_lo", F.col("_hi") - F.col("_f") + 1)
-    n = values.count()
-    ps = spark.createDataFrame([(p,) for p in probs], "p string").select(
-        F.col("p").cast("decimal(10,6)").alias("_p"), F.lit(n).cast("decimal(38,0)").alias("_n")
-    )
-    pos = ps.select(
-        "_p",
-        F.least(F.greatest(F.ceil(F.col("_n") * F.col("_p")), F.lit(1)), F.col("_n")).cast("bigint").alias("_a"),
-        F.least(F.greatest(F.floor(F.col("_n") * F.col("_p")) + 1, F.lit(1)), F.col("_n"))
-        .cast("bigint")
-        .alias("_b"),
-    )
-    at_a = pos.join(ordered, (pos["_a"] >= ordered["_lo"]) & (pos["_a"] <= ordered["_hi"])).select(
-        "_p", "_b", F.col(col).alias("_va")
+    upto = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
+    ordered = hist.select(
+        col, F.sum("_f").over(upto).alias("_hi"), F.sum("_f").over(Window.partitionBy()).alias("_n")
     )
-    both = at_a.join(ordered, (at_a["_b"] >= ordered["_lo"]) & (at_a["_b"] <= ordered["_hi"])).select(
-        "_p", ((F.col("_va") + F.col(col)) / 2.0).alias("q")
-    )
-    return both.select(F.col("_p").cast("double").alias("p"), F.col("q").cast("double"))
-
 
-def _whole_order(col: str):
-    from pyspark.sql import Window
+    def value_at(position):
+        clamped = F.least(F.greatest(position, F.lit(1)), F.col("_n"))
+        return F.min(F.when(F.col("_hi") >= clamped, F.col(col)))
 
-    return Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
+    found = []
+    for p in probs:
+        rank = F.col("_n") * F.lit(p).cast("decimal(10,6)")
+        q = (value_at(F.ceil(rank)) + value_at(F.floor(rank) + 1)) / 2.0
+        found.append(F.struct(F.lit(float(p)).alias("p"), q.cast("double").alias("q")))
+    return ordered.agg(F.array(*found).alias("_q")).select(F.inline("_q")).filter("q IS NOT NULL")
 
 
 def approx_quantiles(

@@ -16,7 +16,7 @@ Two execution paths give the same numbers:
   task, with no per-round job and no per-topic call;
 * larger topics iterate as DataFrame joins and aggregates over all of them at
   once, so a topic never has to fit in one task. Each round's state is
-  written as a reliable checkpoint.
+  written to the shared folder and replaces that of the round before.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.session import cut_lineage
+from postlytics.session import Rounds, cut_lineage
 
 RANK_SCHEMA = "topic string, source string, rank double"
 
@@ -34,6 +34,8 @@ RANK_SCHEMA = "topic string, source string, rank double"
 LOCAL_EDGE_LIMIT = 200_000
 # Edges of small topics solved together in one task, on average.
 BUCKET_EDGES = 50_000
+# Tasks that the rows of one topic are dealt over when its totals are joined to them.
+TOPIC_PARTS = 64
 
 
 def _power_iteration(src, dst, w, node_topic, n_topics, alpha, max_iter, tol):
@@ -101,8 +103,11 @@ def topic_pagerank(
         F.coalesce(F.sum(F.when(F.col("_m") <= local_edges, F.col("_m"))), F.lit(0)).alias("small"),
         F.count_if(F.col("_m") > local_edges).alias("large"),
     ).first()
-    sized = e.join(sizes, "topic")
-    small = sized.filter(F.col("_m") <= local_edges).drop("_m")
+    small = e
+    if totals["large"] > 0:
+        large_topics = sizes.filter(F.col("_m") > local_edges)
+        sized = _join_totals(e, large_topics, "destination", "left")
+        small = sized.filter(F.col("_m").isNull()).drop("_m")
     spark = edges.sparkSession
     buckets = max(1, -(-int(totals["small"]) // BUCKET_EDGES), spark.sparkContext.defaultParallelism)
     local = small.groupBy(F.pmod(F.xxhash64("topic"), F.lit(buckets)).alias("_b")).applyInPandas(
@@ -110,10 +115,22 @@ def topic_pagerank(
     )
     if totals["large"] == 0:
         return local
-    large = sized.filter(F.col("_m") > local_edges).drop("_m")
+    large = sized.filter(F.col("_m").isNotNull()).drop("_m")
     return local.unionByName(_distributed(large, alpha, max_iter, tol))
 
 
+def _join_totals(rows: DataFrame, totals: DataFrame, node: str, how: str = "inner") -> DataFrame:
+    """Join the one row of each topic in ``totals`` to all rows of that topic.
+
+    On the topic alone a large topic would meet in one task. So its totals are
+    repeated once per part, and its rows dealt over the parts by node.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TOPIC_PARTS - 1)))
+    part = F.pmod(F.xxhash64(node), F.lit(TOPIC_PARTS)).cast("int")
+    joined = rows.withColumn("_part", part).join(totals.withColumn("_part", parts), ["topic", "_part"], how)
+    return joined.drop("_part")
+
+
 def _distributed(e: DataFrame, alpha: float, max_iter: int, tol: float) -> DataFrame:
     out_w = e.groupBy("topic", "source").agg(F.sum("w").alias("_W"))
     links = (
@@ -130,20 +147,16 @@ def _distributed(e: DataFrame, alpha: float, max_iter: int, tol: float) -> DataF
     nodes = nodes.join(out_w.select("topic", F.col("source").alias("node"), F.lit(True).alias("_o")),
                        ["topic", "node"], "left")
     sizes = nodes.groupBy("topic").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    state = nodes.join(sizes, "topic").select(
+    state = _join_totals(nodes, sizes, "node").select(
         "topic", "node", "n",
         F.col("_o").isNull().alias("dangling"),
         (F.lit(1.0) / F.col("n")).alias("r"),
         F.lit(False).alias("done"),
     )
-    state = _with_dangling_mass(state)
-    state = cut_lineage(state)
+    rounds = Rounds(e.sparkSession, "pagerank")
+    state = rounds.keep(_with_dangling_mass(state))
     for _ in range(max_iter):
-        # Each round reads the previous state several times, so the state is
-        # written to the reliable checkpoint folder every round: the plan
-        # stays one round deep and a lost executor never forces a replay of
-        # earlier rounds.
-        state = cut_lineage(_round(state, links, alpha, tol))
+        state = rounds.keep(_round(state, links, alpha, tol))
         if state.filter(~F.col("done")).limit(1).count() == 0:
             break
     return state.select("topic", F.col("node").alias("source"), F.col("r").alias("rank"))
@@ -153,7 +166,7 @@ def _with_dangling_mass(state: DataFrame) -> DataFrame:
     mass = state.groupBy("topic").agg(
         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("d")
     )
-    return state.join(mass, "topic")
+    return _join_totals(state, mass, "node")
 
 
 def _round(state: DataFrame, links: DataFrame, alpha: float, tol: float) -> DataFrame:
@@ -177,7 +190,7 @@ def _round(state: DataFrame, links: DataFrame, alpha: float, tol: float) -> Data
         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("d"),
         F.bool_and("done").alias("_was_done"),
     )
-    return nxt.join(per_topic, "topic").select(
+    return _join_totals(nxt, per_topic, "node").select(
         "topic", "node", "n", "dangling", "r", "d",
         (F.col("_was_done") | (F.col("_delta") < tol)).alias("done"),
     )

@@ -7,8 +7,6 @@ row per partition, not one shuffled row per occurrence.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,12 +125,3 @@ def tf_idf(tf_df: DataFrame, n_docs: int, idf: str = "plus_one") -> DataFrame:
 def count_documents(docs: DataFrame, doc_col: str = "doc_id") -> int:
     """The number of distinct documents."""
     return docs.agg(F.count_distinct(F.col(doc_col)).alias("n")).first()["n"]
-
-
-def tf_idf_value(tf: int, df: int, n: int, idf: str = "plus_one") -> float:
-    """Plain-Python value of one score, for checks and small reports."""
-    if idf == "plus_one":
-        return tf * (1 + math.log(n / df))
-    if idf == "floor":
-        return tf * (1 + math.log(n // df))
-    return tf * math.log(n / df)

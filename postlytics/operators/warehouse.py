@@ -68,9 +68,12 @@ def write_partition(df: DataFrame, table: str, key: int, columns: list[str], ove
     spark.catalog.dropTempView(view)
 
 
-def append_partition(df: DataFrame, table: str, key: int) -> None:
-    """Append flat tweets to partition ``key``; existing rows are kept."""
-    write_partition(df, table, key, entities.TWEET_COLUMNS, overwrite=False)
+def append_partition(df: DataFrame, table: str, key: int | None = None) -> None:
+    """Append flat tweets to partition ``key``, or to a table without partitions; existing rows are kept."""
+    if key is None:
+        df.select(*entities.TWEET_COLUMNS).write.insertInto(table)
+    else:
+        write_partition(df, table, key, entities.TWEET_COLUMNS, overwrite=False)
 
 
 def overwrite_table(df: DataFrame, table: str) -> None:
@@ -84,8 +87,8 @@ def overwrite_table(df: DataFrame, table: str) -> None:
 def ingest_batch(batch: DataFrame, db: str, key: int) -> DataFrame:
     """Load parsed posts into partition ``key`` of tweets, places and users.
 
-    ``batch`` should already be materialised (parsed once). Each partition is
-    overwritten, then ``unique_users`` is rebuilt from every users partition.
+    ``batch`` is read once per table, each time only the columns needed; store
+    it first when it is costly to parse. Each partition is overwritten, then ``unique_users`` is rebuilt from every users partition.
     Returns ``(table_name, rows)``: rows of partition ``key``, or of the whole
     ``unique_users`` table.
     """
@@ -127,7 +130,8 @@ def users_by_signup_date(users: DataFrame, table: str) -> DataFrame:
     """Write user snapshots into ``table`` partitioned by account creation date.
 
     Partitions are created as dates appear; a null date goes to the default
-    partition and reads back as null.
+    partition and reads back as null. Rows are gathered by date first, so that
+    a date gets few files; adaptive execution splits a date with many rows.
     """
     spark = users.sparkSession
     spark.sql(
@@ -136,7 +140,8 @@ def users_by_signup_date(users: DataFrame, table: str) -> DataFrame:
     )
     dated = users.select(*entities.USER_COLUMNS, utc_date("created_at").alias("created_at_date"))
     view = _view(dated)
-    spark.sql(f"INSERT INTO {table} PARTITION (created_at_date) SELECT * FROM {view}")
+    spark.sql(f"INSERT INTO {table} PARTITION (created_at_date) "
+              f"SELECT /*+ REBALANCE(created_at_date) */ * FROM {view}")
     spark.catalog.dropTempView(view)
     return spark.table(table)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import feed as ops
 from postlytics.operators.sampling import sample_exact
 from postlytics.session import run_folder
+from postlytics.sources.feed import parsed_json
 from postlytics.sources.tables import read_feed, read_posts
 
 _OBJ = "CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END"
@@ -61,14 +62,19 @@ def capture_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_json_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed messages read as JSON with an inferred schema, exposed as a SQL view.
 
-    Values are written once as JSON-lines text and read back with schema
-    inference over all of them; lines that are not JSON land in
-    ``_corrupt_record``. The view is named ``feed_json_<run id>``.
+    Values are written once as text and read back with schema inference over
+    all of them; messages that are not JSON land in ``_corrupt_record``. A
+    message may hold line breaks, so messages are set apart by a mark that is
+    new in every run. Of a repeated key, the last value stays. The view is named ``feed_json_<run id>``.
     """
     folder = run_folder(spark, "feed_json")
-    read_feed(spark, base_dir).select("value").filter(F.col("value").isNotNull()).write.text(folder)
-    inferred = spark.read.option("mode", "PERMISSIVE").json(folder)
-    view = f"feed_json_{uuid.uuid4().hex}"
+    run_id = uuid.uuid4().hex
+    mark = f"\n{run_id}\n"
+    feed = read_feed(spark, base_dir).filter(F.col("value").isNotNull())
+    values = feed.select(F.coalesce(F.to_json(parsed_json("value")), "value").alias("value"))
+    values.write.text(folder, lineSep=mark)
+    inferred = spark.read.json(folder, mode="PERMISSIVE", lineSep=mark, allowSingleQuotes=False)
+    view = f"feed_json_{run_id}"
     inferred.createOrReplaceTempView(view)
     return spark.sql(f"SELECT * FROM {view}")
 

@@ -22,7 +22,7 @@ from postlytics.operators import language as lang_ops
 from postlytics.operators import sentiment
 from postlytics.session import run_folder, stored
 from postlytics.sources.feed import is_post, parsed_json, post_fields
-from postlytics.sources.tables import FEED, POST, read_table
+from postlytics.sources.tables import FEED, POST, accept_repeated_keys, read_table
 from postlytics.streaming import operators as ops
 from postlytics.streaming.runner import (
     is_missing,
@@ -168,6 +168,7 @@ SELECT tag, sum(x * pow(0.9, T - iv + 1)) AS score FROM x, last GROUP BY tag
 
 
 def _feed_stream(spark: SparkSession, base_dir: str):
+    accept_repeated_keys(spark)
     return read_stream(spark, f"{base_dir}/post_feed.parquet", FEED)
 
 

@@ -249,12 +249,13 @@ def document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term frequency rows with their term's document frequency."""
-    return ops.attach_document_frequency(ops.term_frequency(_post_docs(spark, base_dir)))
+    tf = stored(ops.term_frequency(_post_docs(spark, base_dir)), run_folder(spark, "term_frequency"))
+    return ops.attach_document_frequency(tf)
 
 
 def _posts_tf_idf(spark: SparkSession, base_dir: str, idf: str) -> DataFrame:
     docs = _post_docs(spark, base_dir)
-    tf_df = ops.attach_document_frequency(ops.term_frequency(docs))
+    tf_df = ops.attach_document_frequency(stored(ops.term_frequency(docs), run_folder(spark, "term_frequency")))
     return ops.tf_idf(tf_df, ops.count_documents(docs), idf).select("term", "doc_id", "tf_idf")
 
 
@@ -304,9 +305,9 @@ def tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = classified.filter("accepted").select("doc_id", "text")
     tf = stored(ops.term_frequency(docs), f"{folder}/tf")
     files.write_text(tf, f"{folder}/tf_lines")
-    tf_df = stored(ops.attach_document_frequency(tf), f"{folder}/tf_df")
-    files.write_text(tf_df, f"{folder}/tf_df_lines")
+    tf_df = ops.attach_document_frequency(tf)
     scored = stored(ops.tf_idf(tf_df, ops.count_documents(docs), "plus_one"), f"{folder}/tf_idf")
+    files.write_text(scored.select("term", "doc_id", "tf", "df"), f"{folder}/tf_df_lines")
     files.write_text(scored, f"{folder}/tf_idf_lines")
     return scored.select("term", "doc_id", "tf", "df", "tf_idf")
 

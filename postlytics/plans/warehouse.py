@@ -12,7 +12,7 @@ from postlytics.operators import entities
 from postlytics.operators import warehouse as ops
 from postlytics.session import run_database, run_folder, stored
 from postlytics.sources import files
-from postlytics.sources.tables import read_posts
+from postlytics.sources.tables import read_posts, read_posts_json
 
 # Partition key of the batch loads and appends.
 BATCH_KEY = 202611011700
@@ -112,10 +112,13 @@ def append_partition(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """One batch loaded into partition 202611011700 of fresh tables."""
-    db = run_database(spark, "warehouse")
-    folder = run_folder(spark, "ingest_batch")
-    batch = stored(read_posts(spark, base_dir), folder)
-    return ops.ingest_batch(batch, db, BATCH_KEY)
+    return ops.ingest_batch(read_posts(spark, base_dir), run_database(spark, "warehouse"), BATCH_KEY)
+
+
+def ingest_json_files(spark: SparkSession, path: str, db: str, key: int) -> DataFrame:
+    """Posts collected as JSON lines, parsed once and loaded into partition ``key`` of ``db``."""
+    batch = stored(read_posts_json(spark, path), run_folder(spark, "ingest_json"))
+    return ops.ingest_batch(batch, db, key)
 
 
 def delimited_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,3 +57,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(storage_root(spark) + "/rdd")
     return df.checkpoint(eager=True)
+
+
+class Rounds:
+    """The state of an iteration: every round is stored, then the one before it removed.
+
+    The plan stays one round deep, a lost executor costs no earlier round, and
+    storage never holds more than two rounds.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = run_folder(spark, name)
+        self._number = 0
+
+    def keep(self, state: DataFrame) -> DataFrame:
+        latest = stored(state, f"{self._folder}/{self._number}")
+        if self._number > 0:
+            previous = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._number - 1}")
+            previous.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(previous, True)
+        self._number += 1
+        return latest

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # Field separator of the flat warehouse text files (Ctrl-A) and null marker.
+# A text that starts with a backslash gets one more, so none equals the marker.
 CTRL_A = "\x01"
 NULL_MARK = "\\N"
 
@@ -31,21 +32,23 @@ def write_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifex
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def read_kv_lines(spark: SparkSession, path: str, names: Sequence[str], sep: str = "\t") -> DataFrame:
-    """Read ``sep``-separated lines back into named string columns."""
-    parts = F.split(F.col("value"), sep, -1)
-    return read_text(spark, path).select(*[parts[i].alias(n) for i, n in enumerate(names)])
-
-
 def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, mode: str = "errorifexists") -> None:
     """Write rows as ``sep``-separated text with nulls marked and text quoted.
 
     Quoting keeps embedded separators and line breaks inside their field, the
-    null marker keeps null apart from the empty string, and timestamps keep
+    null marker keeps null apart from every text, and timestamps keep
     microseconds.
     """
+    marked = [
+        F.when(F.startswith(F.col(f.name), F.lit("\\")), F.concat(F.lit("\\"), F.col(f.name)))
+        .otherwise(F.col(f.name))
+        .alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
     (
-        df.write.mode(mode)
+        df.select(*marked).write.mode(mode)
         .option("sep", sep)
         .option("nullValue", NULL_MARK)
         .option("emptyValue", "")
@@ -62,11 +65,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, mode: str = "er
 def external_table(
     spark: SparkSession, name: str, schema: T.StructType, path: str, sep: str = CTRL_A
 ) -> DataFrame:
-    """Declare a catalog table over delimited files written by ``write_delimited``."""
+    """Declare files written by ``write_delimited`` in the catalog.
+
+    The table ``<name>_text`` holds the fields as stored, the view ``name`` the
+    values that were written.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"""CREATE TABLE {name} ({cols}) USING csv
+        f"""CREATE TABLE {name}_text ({cols}) USING csv
             OPTIONS (sep '{_sql_escape(sep)}', nullValue '{_sql_escape(NULL_MARK)}',
                      emptyValue '', quote '"', escape '"', multiLine 'true',
                      ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false',
@@ -74,6 +80,13 @@ def external_table(
                      mode 'FAILFAST')
             LOCATION '{path}'"""
     )
+    values = ", ".join(
+        f"if(startswith(`{f.name}`, '\\\\'), substr(`{f.name}`, 2), `{f.name}`) AS `{f.name}`"
+        if isinstance(f.dataType, T.StringType)
+        else f"`{f.name}`"
+        for f in schema.fields
+    )
+    spark.sql(f"CREATE VIEW {name} AS SELECT {values} FROM {name}_text")
     return spark.table(name)
 
 

@@ -78,7 +78,13 @@ def read_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "posts")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let messages repeat a key of an object, as JSON allows; its last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_table(spark, base_dir, "post_feed")
 
 

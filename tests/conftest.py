@@ -85,6 +85,17 @@ def rows_of_duck(con, sql):
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def final_plan(df) -> str:
+    """The physical plan after adaptive execution has run it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def table_scans(df, name: str) -> int:
+    """How often the plan of ``df`` reads the stored table ``name``."""
+    return sum("FileScan" in line and f"/{name}.parquet" in line for line in final_plan(df).splitlines())
+
+
 def assert_same_rows(spark_df, con, sql):
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)

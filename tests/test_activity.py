@@ -4,7 +4,7 @@ import pytest
 
 from postlytics.operators import activity as ops
 from postlytics.plans import activity as plans
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, final_plan
 
 CASES = [
     ("hourly_counts", plans.HOURLY_COUNTS_SQL),
@@ -48,3 +48,12 @@ def test_sessions_cross_bucket_edges_like_one_window(spark):
     whole = {(r.id_str, r.session_id) for r in ops.sessionize(df, bucket_seconds=10**9).collect()}
     assert small == whole
     assert max(s for _, s in whole) > 3
+
+
+def test_events_are_shuffled_once(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = final_plan(plans.sessionize(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan

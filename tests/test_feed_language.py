@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,8 @@ from postlytics.operators import feed as feed_ops
 from postlytics.operators import language as lang_ops
 from postlytics.plans import feed as plans
 from postlytics.plans import language as lang_plans
-from postlytics.sources.tables import read_posts
+from postlytics.session import run_folder
+from postlytics.sources.tables import FEED, read_feed, read_posts
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -64,3 +67,18 @@ def test_trigrams_pad_and_collapse(spark):
     df = spark.createDataFrame([("Ab  C",), ("",)], "text string")
     got = [r.g for r in df.select(lang_ops.trigrams("text").alias("g")).collect()]
     assert got == [[" ab", "ab ", "b c", " c "], []]
+
+
+def test_messages_with_line_breaks_and_repeated_keys(spark):
+    # Made-up messages for the test.
+    values = ['{"text":\n"a",\r\n"n": 1}', "no\njson", None, '{"text": "b", "text": "c"}']
+    folder = run_folder(spark, "messages")
+    rows = [(i, 0, i, datetime(2026, 11, 1), v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, FEED).write.parquet(f"{folder}/post_feed.parquet")
+    inferred = plans.read_json_inferred(spark, folder).collect()
+    assert len(inferred) == 3 and {r.text for r in inferred} == {"a", "c", None}
+    assert [r._corrupt_record for r in inferred if r.text is None] == ["no\njson"]
+    parsed = {r.msg_id: r.text for r in plans.parse_json_records(spark, folder).collect()}
+    assert parsed == {0: "a", 1: None, 2: None, 3: "c"}
+    kept = feed_ops.capture_posts(read_feed(spark, folder), raw=True)
+    assert [tuple(r) for r in kept.collect()] == [(0, values[0]), (3, values[3])]

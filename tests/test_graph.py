@@ -7,7 +7,8 @@ from postlytics.functions.hashing import string_to_int
 from postlytics.operators import graph as ops
 from postlytics.operators import pagerank
 from postlytics.plans import graph as plans
-from tests.conftest import assert_same_rows, rows_of_duck
+from postlytics.session import Rounds
+from tests.conftest import assert_same_rows, table_scans
 
 CASES = [
     ("reply_graph", plans.REPLY_GRAPH_SQL),
@@ -150,3 +151,17 @@ def test_pagerank_mixed_paths_and_many_topics(spark):
         assert got.keys() == want.keys()
         for k in want:
             assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_each_side_of_the_reply_join_reads_posts_once(spark, sf001):
+    assert table_scans(ops.reply_graph(plans.read_posts(spark, sf001), "SALT"), "posts") == 2
+
+
+def test_only_the_last_round_stays_on_storage(spark):
+    rounds = Rounds(spark, "test-rounds")
+    for n in range(3):
+        state = rounds.keep(spark.range(n))
+    assert state.count() == 2
+    folder = spark._jvm.org.apache.hadoop.fs.Path(rounds._folder)
+    listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    assert [f.getPath().getName() for f in listed] == ["2"]

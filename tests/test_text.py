@@ -3,7 +3,7 @@ import pytest
 from postlytics.functions.text import extract_hashtags, tokenize
 from postlytics.operators import text_stats as ops
 from postlytics.plans import text as plans
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, table_scans
 
 CASES = [
     ("word_count", plans.WORD_COUNT_SQL),
@@ -64,7 +64,13 @@ def test_bigrams_and_stop_words(spark):
     assert [r.word for r in ops.prepare_tokens(df).collect()] == ["cat", "an", "owl"]
 
 
-def test_idf_formulas():
-    assert round(ops.tf_idf_value(2, 2, 3, "plus_one"), 6) == 2.81093
-    assert ops.tf_idf_value(2, 2, 3, "floor") == 2
-    assert round(ops.tf_idf_value(2, 2, 3, "plain"), 6) == 0.81093
+def test_idf_formulas(spark):
+    row = spark.createDataFrame([("t", "d", 2, 2)], "term string, doc_id string, tf long, df long")
+    scores = {idf: ops.tf_idf(row, 3, idf).first().tf_idf for idf in ("plus_one", "floor", "plain")}
+    assert scores == {k: pytest.approx(v, abs=1e-5) for k, v in
+                      {"plus_one": 2.81093, "floor": 2, "plain": 0.81093}.items()}
+
+
+@pytest.mark.parametrize("job", ["attach_document_frequency", "tf_idf_plain"])
+def test_term_frequencies_are_computed_once(spark, sf001, job):
+    assert table_scans(getattr(plans, job)(spark, sf001), "posts") == 0

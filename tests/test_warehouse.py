@@ -2,6 +2,9 @@ import pytest
 
 from postlytics.operators import warehouse as ops
 from postlytics.plans import warehouse as plans
+from postlytics.session import run_database, run_folder
+from postlytics.sources import files
+from postlytics.sources.tables import read_posts
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -24,9 +27,6 @@ def test_warehouse_job_matches_sql(spark, sf001, duck, name, sql):
 
 
 def test_ingest_rerun_replaces_partition(spark, sf001):
-    from postlytics.session import run_database
-    from postlytics.sources.tables import read_posts
-
     db = run_database(spark, "rerun")
     batch = read_posts(spark, sf001)
     first = {r.table_name: r.rows for r in ops.ingest_batch(batch, db, 7).collect()}
@@ -36,3 +36,32 @@ def test_ingest_rerun_replaces_partition(spark, sf001):
     assert other["tweets"] == first["tweets"]
     assert spark.table(f"{db}.tweets").count() == 2 * first["tweets"]
     assert set(ops.list_tables(spark, db)) == {"tweets", "places", "users", "unique_users"}
+
+
+def test_texts_like_the_null_marker_survive_delimited_files(spark):
+    db, folder = run_database(spark, "marker"), run_folder(spark, "marker")
+    rows = [(i, t) for i, t in enumerate(["\\N", None, "", "\\\\N", "\\", "a\\N", '"\x01\n"'])]
+    df = spark.createDataFrame(rows, "id long, text string")
+    files.write_delimited(df, folder)
+    back = files.external_table(spark, f"{db}.texts", df.schema, folder)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_json_files_load_like_the_posts_they_hold(spark, sf001):
+    posts, folder = read_posts(spark, sf001), run_folder(spark, "json-posts")
+    posts.write.json(folder)
+    loaded = plans.ingest_json_files(spark, folder, run_database(spark, "json"), 7)
+    assert sorted(loaded.collect()) == sorted(plans.ingest_batch(spark, sf001).collect())
+
+
+def test_append_to_a_table_without_partitions(spark, sf001):
+    tweets, table = plans.extract_tweets(spark, sf001), f"{run_database(spark, 'flat')}.tweets"
+    tweets.limit(0).write.saveAsTable(table)
+    for _ in range(2):
+        ops.append_partition(tweets, table)
+    assert spark.table(table).count() == 2 * tweets.count()
+
+
+def test_signup_dates_get_one_file_each(spark, sf001):
+    users = plans.users_by_signup_date(spark, sf001)
+    assert len(users.inputFiles()) == users.select("created_at_date").distinct().count()
