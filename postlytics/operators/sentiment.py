@@ -1,8 +1,9 @@
 """Lexicon sentiment: word lists, per-post word counts and per-hashtag scores.
 
-The word lists are small and bounded (checked against ``MAX_LEXICON_WORDS``),
-so they are held as literal sets: membership compiles to a hash-set lookup
-inside each task and scoring a post never shuffles. Hashtag scores are a
+Word lists of up to ``MAX_LEXICON_WORDS`` words are held as literal sets:
+membership compiles to a hash-set lookup inside each task and scoring a post
+never shuffles. Longer lists stay a table, which the words of the posts are
+joined to; the scores are the same. Hashtag scores are a
 ratio of sums, aggregated per tag with partial aggregation before the
 shuffle, so a tag carried by a third of all posts costs one partial row per
 partition.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import HASHTAG_TOKEN, extract_hashtags, split_space, split_whitespace
+from postlytics.session import run_folder, stored
 
 # Largest word list held as a literal set in every task.
 MAX_LEXICON_WORDS = 200_000
@@ -67,17 +69,19 @@ def check_lists_present(lines: DataFrame) -> None:
 class WordLists:
     """Positive and negative words, each with the instant it applies from.
 
-    ``None`` means the word applies from the start.
+    ``None`` means the word applies from the start. Long lists are kept in
+    ``table``, one row per list and word, and the sets are empty.
     """
 
     positive: dict[str, datetime | None]
     negative: dict[str, datetime | None]
+    table: DataFrame | None = None
 
     @classmethod
     def from_lines(cls, lines: DataFrame, require_both: bool = True) -> "WordLists":
         """Load both lists in one job: each word with its start, plus which lists have lines.
 
-        At most ``MAX_LEXICON_WORDS`` entries reach the driver; more raise.
+        At most ``MAX_LEXICON_WORDS`` entries reach the driver; longer lists stay a table.
         """
         lists = F.col("polarity").isin(*LISTS)
         since = (
@@ -95,7 +99,9 @@ class WordLists:
         rows = present.unionByName(since).limit(MAX_LEXICON_WORDS + len(LISTS) + 1).collect()
         words = [r for r in rows if r["word"] is not None]
         if len(words) > MAX_LEXICON_WORDS:
-            raise ValueError(f"word lists hold more than {MAX_LEXICON_WORDS} entries")
+            if require_both:
+                check_lists_present(lines)
+            return cls({}, {}, since)
         if require_both:
             missing = set(LISTS) - {r["polarity"] for r in rows if r["word"] is None}
             if missing:
@@ -127,28 +133,55 @@ def _member(token: Column, words: dict[str, datetime | None], at: Column | None)
     return reduce(lambda a, b: a | b, parts)
 
 
-def sentiment_columns(
-    tokens: Column, lists: WordLists, overlap: str = "positive", at: Column | None = None
-) -> list[Column]:
-    """``pos``, ``neg`` and ``n_words`` of a token array.
+def count_words(df: DataFrame, lists: WordLists, overlap: str = "positive", timed: bool = False) -> DataFrame:
+    """``df`` with ``pos``, ``neg`` and ``n_words`` of its token array ``_toks`` in place of that array.
 
     ``overlap='positive'``: a word in both lists counts as positive only.
     ``overlap='both'``: it counts in both, so it cancels out.
+    ``timed``: words added after the row's time ``_at`` do not count.
     """
-    pos = F.size(F.filter(tokens, lambda t: _member(t, lists.positive, at)))
-    if overlap == "positive":
-        neg = F.size(
-            F.filter(tokens, lambda t: _member(t, lists.negative, at) & ~_member(t, lists.positive, at))
-        )
-    elif overlap == "both":
-        neg = F.size(F.filter(tokens, lambda t: _member(t, lists.negative, at)))
-    else:
+    if overlap not in ("positive", "both"):
         raise ValueError(f"unknown overlap rule {overlap!r}")
-    return [
-        pos.cast("int").alias("pos"),
-        neg.cast("int").alias("neg"),
-        F.size(tokens).cast("int").alias("n_words"),
-    ]
+    kept = [c for c in df.columns if c not in ("_toks", "_at")]
+    if lists.table is not None:
+        return _count_joined_words(df, lists.table, overlap, timed, kept)
+    at = F.col("_at") if timed else None
+
+    def negative(token):
+        found = _member(token, lists.negative, at)
+        return found & ~_member(token, lists.positive, at) if overlap == "positive" else found
+
+    return df.select(
+        *kept,
+        F.size(F.filter("_toks", lambda t: _member(t, lists.positive, at))).cast("int").alias("pos"),
+        F.size(F.filter("_toks", negative)).cast("int").alias("neg"),
+        F.size("_toks").cast("int").alias("n_words"),
+    )
+
+
+def _count_joined_words(df: DataFrame, table: DataFrame, overlap: str, timed: bool, kept: list[str]) -> DataFrame:
+    """``count_words`` for long lists: each row's distinct words are joined to the word table."""
+    # Row numbers differ from run to run, so they are stored with the rows.
+    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()), run_folder(df.sparkSession, "tokens"))
+    at = ["_at"] if timed else []
+    words = rows.select("_row", *at, F.explode("_toks").alias("word"))
+    words = words.groupBy("_row", *at, "word").agg(F.count(F.lit(1)).alias("_n"))
+    applies = F.col("since").isNull() | (F.col("_at") >= F.col("since")) if timed else F.lit(True)
+    found = words.join(table, "word").filter(applies).groupBy("_row", "word").agg(
+        F.max("_n").alias("_n"),
+        F.bool_or(F.col("polarity") == "positive").alias("_pos"),
+        F.bool_or(F.col("polarity") == "negative").alias("_neg"),
+    )
+    negative = F.col("_neg") & ~F.col("_pos") if overlap == "positive" else F.col("_neg")
+    counts = found.groupBy("_row").agg(
+        F.sum(F.when(F.col("_pos"), F.col("_n"))).alias("pos"), F.sum(F.when(negative, F.col("_n"))).alias("neg")
+    )
+    return rows.join(counts, "_row", "left").select(
+        *kept,
+        F.coalesce("pos", F.lit(0)).cast("int").alias("pos"),
+        F.coalesce("neg", F.lit(0)).cast("int").alias("neg"),
+        F.size("_toks").cast("int").alias("n_words"),
+    )
 
 
 def score_sentiment(
@@ -173,8 +206,7 @@ def score_sentiment(
         raise ValueError(f"unknown sentiment mode {mode!r}")
     # Tokens are cut once per row in their own projection; every count reads them.
     staged = df.select(*keep, *([at.alias("_at")] if at is not None else []), toks.alias("_toks"))
-    at_col = F.col("_at") if at is not None else None
-    return staged.select(*keep, *sentiment_columns(F.col("_toks"), lists, overlap, at_col))
+    return count_words(staged, lists, overlap, timed=at is not None)
 
 
 def hashtag_sentiment(
@@ -197,7 +229,7 @@ def hashtag_sentiment(
         overlap = "both"
     else:
         raise ValueError(f"unknown sentiment mode {mode!r}")
-    scored = staged.select(tags.alias("tags"), *sentiment_columns(F.col("_toks"), lists, overlap))
+    scored = count_words(staged.select(tags.alias("tags"), "_toks"), lists, overlap)
     return tag_scores(scored.select(F.explode("tags").alias("tag"), "pos", "neg", "n_words"))
 
 

@@ -158,11 +158,12 @@ def trend_partials(posts: DataFrame, lists: sentiment.WordLists, seconds: int =
     Tags and word counts follow the scan rules: every hashtag match counts,
     whitespace tokens, a word in both lists cancels out.
     """
-    scored = posts.select(
+    tokens = posts.select(
         interval_of("arrived_at", seconds).alias("interval"),
         extract_hashtags("text", "scan").alias("tags"),
-        *sentiment.sentiment_columns(split_whitespace("text"), lists, "both"),
+        split_whitespace("text").alias("_toks"),
     )
+    scored = sentiment.count_words(tokens, lists, "both")
     tagged = scored.select("interval", F.explode("tags").alias("tag"), "pos", "neg", "n_words")
     sums = tagged.groupBy("interval", "tag").agg(
         F.sum(F.col("pos") - F.col("neg")).cast("bigint").alias("net"),

@@ -2,6 +2,7 @@ import pytest
 
 from postlytics.operators import sentiment as ops
 from postlytics.plans import sentiment as plans
+from postlytics.plans import streams
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -18,6 +19,17 @@ def test_sentiment_job_matches_sql(spark, sf001, duck, name, sql):
     assert_same_rows(getattr(plans, name)(spark, sf001), duck, sql)
 
 
+@pytest.mark.parametrize("name,sql", CASES[1:4], ids=[c[0] for c in CASES[1:4]])
+def test_long_word_lists_give_the_same_scores(spark, sf001, duck, monkeypatch, name, sql):
+    monkeypatch.setattr(ops, "MAX_LEXICON_WORDS", 5)
+    assert_same_rows(getattr(plans, name)(spark, sf001), duck, sql)
+
+
+def test_long_word_lists_apply_from_their_time(spark, sf001, duck, monkeypatch):
+    monkeypatch.setattr(ops, "MAX_LEXICON_WORDS", 5)
+    assert_same_rows(streams.stream_score_sentiment(spark, sf001), duck, streams.STREAM_SCORE_SENTIMENT_SQL)
+
+
 LISTS = ops.WordLists.of(["good", "great", "mixed"], ["bad", "mixed"])
 
 
