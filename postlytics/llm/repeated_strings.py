@@ -6,6 +6,10 @@ around it and therefore falls on the same place in every copy. Anchors whose
 next bytes occur once are dropped early. The suffixes at the others are sorted
 where they are, exchanged as front-coded runs, and merged by loser trees that
 compare common-prefix lengths before any bytes.
+
+No merge grows with a hot text or passage: of equal texts one is sorted, since
+the others lose everything, and around anchors with very many copies the
+strings are counted by hash, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ LENGTH = 200
 #: Bytes from an anchor on that its copies must share.
 ANCHOR = 64
 SEGMENT = 1 << 20
+#: Suffixes at anchors with more copies are not merged in one task.
+CROWD = 50_000
 _POSITION = np.uint64((1 << 24) - 1)
 _TAG = ("left", "doc_key", "at", "near", "far")
 _RUN = pa.schema(
@@ -214,17 +220,67 @@ def merge_bucket(table: pa.Table) -> pa.Table:
     return pa.table({c: pa.array(x, pa.int64()) for c, x in zip(("doc_key", "start", "end"), columns)})
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def crowded_strings(docs: DataFrame) -> DataFrame:
+    """Hashes of all strings around the anchors at ``crowded`` of ``docs`` (doc_key, text, crowded): anchor, string, doc_key, at, start."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            keys, crowded = batch.column("doc_key").to_numpy(), batch.column("crowded")
+            for lo, hi, data, offsets in utf8_slices(batch.column("text")):
+                at, first, last, hashes = anchors(data, offsets)
+                listed = [offsets[i] + crowded[lo + i].values.to_numpy() for i in range(hi - lo)]
+                used = np.isin(at, np.concatenate(listed))
+                at, first, hashes, counts = at[used], first[used], hashes[used], (last - first + 1)[used]
+                ends = np.cumsum(counts)
+                starts = np.arange(counts.sum()) + np.repeat(first - ends + counts, counts)
+                at, hashes = np.repeat(at, counts), np.repeat(hashes, counts)
+                for begin in range(0, len(data), SEGMENT):
+                    a, b = np.searchsorted(starts, [begin, begin + SEGMENT])
+                    if a == b:
+                        continue
+                    strings = rolling_hashes(data[begin : begin + SEGMENT + LENGTH - 1], LENGTH)[starts[a:b] - begin]
+                    row = np.searchsorted(offsets, starts[a:b], "right") - 1
+                    columns = hashes[a:b].view(np.int64), strings.view(np.int64), keys[lo + row], at[a:b] - offsets[row], starts[a:b] - offsets[row]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "string", "doc_key", "at", "start"])
+
+    return docs.select("doc_key", "text", "crowded").mapInArrow(
+        find, "anchor long, string long, doc_key long, at long, start long"
+    )
+
+
+def crowded_ranges(docs: DataFrame, folder: str) -> DataFrame:
+    """Like ``merge_bucket``, the repeated ranges around the anchors at ``crowded`` of ``docs``."""
+    strings = crowded_strings(docs.filter(F.size("crowded") > 0))
+    again = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).filter("n > 1").select("anchor", "string")
+    # all strings of an anchor hold it, so together they cover one stretch
+    return (
+        strings.join(stored(again, f"{folder}/crowded"), ["anchor", "string"])
+        .groupBy("doc_key", "at").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
+        .select("doc_key", "start", "end")
+    )
+
+
+def copied_texts(docs: DataFrame, folder: str) -> DataFrame:
+    """``doc_key``, ``n_bytes`` and ``surplus`` of the ``docs`` whose text occurs again; one of each text is not surplus."""
+    texts = docs.select("doc_key", F.xxhash64("text").alias("text_id"), F.octet_length("text").cast("long").alias("n_bytes"))
+    copied = texts.groupBy("text_id", "n_bytes").agg(F.min("doc_key").alias("kept"), F.count("*").alias("n")).filter("n > 1")
+    copies = texts.join(stored(copied, f"{folder}/copied"), ["text_id", "n_bytes"])
+    return stored(copies.select("doc_key", "n_bytes", (F.col("doc_key") != F.col("kept")).alias("surplus")).distinct(), f"{folder}/copies")
+
+
+def remove_repeated_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc_key``, remaining ``text`` (binary), ``n_removed`` and ``n_spans`` of the documents that lose bytes.
 
     Removed is every byte inside a ``LENGTH``-byte string that starts at two
     places or more, in one document or in several; spans are the maximal runs
     of such bytes. ``doc_key`` is ``xxhash64(doc_id, text)``. Repeated rows
     repeat all their strings. Null, empty and shorter texts lose nothing.
+    ``crowd`` only decides how copies are compared, never the result.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "repeated-strings")
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "text").filter(F.octet_length("text") >= LENGTH)
+    copies = copied_texts(keyed, folder)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -238,14 +294,19 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                 )
 
     marks = stored(keyed.mapInArrow(find, "hash long, doc_key long, at long"), f"{folder}/anchors")
-    again = marks.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    places = marks.join(again, "hash").groupBy("doc_key").agg(F.collect_set("at").alias("places"))
+    again = marks.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1")
+    again = stored(again.select("hash", (F.col("n") > crowd).alias("crowd")), f"{folder}/again")
+    places = marks.join(again, "hash").groupBy("doc_key").agg(
+        F.collect_set(F.when(~F.col("crowd"), F.col("at"))).alias("places"),
+        F.collect_set(F.when(F.col("crowd"), F.col("at"))).alias("crowded"),
+    )
+    places = places.join(copies.filter("surplus"), "doc_key", "left_anti")
     affected = stored(keyed.join(places, "doc_key"), f"{folder}/affected")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = (
-        sorted_runs(affected, buckets).groupBy("bucket").applyInArrow(merge_bucket, "doc_key long, start long, end long")
-        .groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-    )
+    found = sorted_runs(affected, buckets).groupBy("bucket").applyInArrow(merge_bucket, "doc_key long, start long, end long")
+    if not again.filter("crowd").isEmpty():
+        found = found.union(crowded_ranges(affected, folder))
+    ranges = found.groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 
     def cut(rows: pa.StructArray) -> dict[str, pa.Array]:
         left, removed, spans = [], [], []
@@ -263,8 +324,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
             spans.append(n)
         return {"text": pa.array(left, pa.binary()), "n_removed": pa.array(removed), "n_spans": pa.array(spans)}
 
-    once = affected.select("doc_key", "text").dropDuplicates(["doc_key"])
-    return map_rows(once.join(ranges, "doc_key"), cut, "text binary, n_removed long, n_spans long", ["doc_key"])
+    rest = affected.select("doc_key", "text").join(copies, "doc_key", "left_anti").join(ranges, "doc_key")
+    return map_rows(rest, cut, "text binary, n_removed long, n_spans long", ["doc_key"]).union(
+        copies.select("doc_key", F.lit(b"").alias("text"), F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"))
+    )
 
 
 def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,18 +101,21 @@ def test_benchmark_passages_are_found_despite_substitutions(spark):
     assert contamination.find_overlaps(docs, items.limit(0)).count() == 0
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [0, 3, repeated_strings.CROWD])
+def test_repeated_strings_match_brute_force(spark, crowd):
     shared = prose(60)
-    texts = [*ODD, prose(40) + shared + prose(9), shared[20:] + prose(50), prose(90), "ab" * 200, shared]
+    texts = [*ODD, prose(40) + shared + prose(9), shared[20:] + prose(50), prose(90), "ab" * 200, shared, shared, "é" + shared]
     data = [(t or "").encode() for t in texts]
     seen = Counter(x[p : p + 200] for x in data for p in range(len(x) - 199))
-    cut = {r.doc_key: r for r in repeated_strings.remove_repeated_strings(table(spark, texts)).collect()}
+    cut = {r.doc_key: r for r in repeated_strings.remove_repeated_strings(table(spark, texts), crowd).collect()}
     keys = table(spark, texts).selectExpr("doc_id", "xxhash64(doc_id, text) AS k").collect()
     for doc_id, key in keys:
         x = data[doc_id]
         gone = {q for p in range(len(x) - 199) if seen[x[p : p + 200]] > 1 for q in range(p, p + 200)}
         left = bytes(b for i, b in enumerate(x) if i not in gone)
         assert (bytes(cut[key].text) if key in cut else x) == left
+        n_spans = sum(q in gone and q - 1 not in gone for q in range(len(x)))
+        assert (cut[key].n_removed, cut[key].n_spans) == (len(gone), n_spans) if gone else key not in cut
 
 
 def test_archives_round_trip_with_revisits(spark):
