@@ -91,6 +91,27 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(7), 9]
 
 
+def test_classes_hold_every_link_of_a_comparison_of_all_pairs(spark):
+    draw = np.random.default_rng(8)
+    base, texts = [draw.choice(WORDS, 600) for _ in range(3)], []
+    for i in range(45):
+        words = base[i % 3].copy()
+        words[draw.choice(600, i // 3, replace=False)] = "changed"
+        texts.append(" ".join(words))
+    docs = table(spark, texts)
+    common = near_duplicates.common_shingles(docs)
+    a, b = (docs.selectExpr(f"doc_id {c}", f"text text_{c}") for c in "ab")
+    links = near_duplicates.similar_pairs(a.join(b, a.a < b.b), common, near_duplicates.SIMILARITY).collect()
+    ids = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    expected = {i: {i} for i in ids}
+    for link in links:
+        if expected[link.a] is not expected[link.b]:
+            expected[link.a] |= expected[link.b]
+            expected |= dict.fromkeys(expected[link.b], expected[link.a])
+    assert len(links) > 50
+    assert all({j for j in ids if ids[j] == ids[i]} == expected[i] for i in ids)
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark):
     item = prose(40).split()
     changed = [w if i % 13 else "other" for i, w in enumerate(item)]
