@@ -22,16 +22,20 @@ def _text_line_places(lines: Column) -> Column:
 
 
 def window_hashes(text: Column) -> Column:
-    """(hash, place) of every window of three consecutive lines of ``text``, blank lines left out."""
+    """(hash, place) of every window of three consecutive lines of ``text``, blank lines left out.
+
+    A text of one or two lines has one window over all of them.
+    """
     hashes = F.transform(
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), lambda line: F.xxhash64(line)
     )
     return _with(
         hashes,
         lambda h: F.when(
-            F.size(h) >= WINDOW,
+            F.size(h) > 0,
             F.transform(
-                F.sequence(F.lit(0), F.size(h) - WINDOW),
+                F.sequence(F.lit(0), F.greatest(F.size(h) - WINDOW, F.lit(0))),
+                # lines past the end are null and don't count in the hash
                 lambda i: F.struct(
                     F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)]).alias("window"), i.alias("place")
                 ),
@@ -61,8 +65,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``n_removed_lines``, replacing a column of that name.
 
     A null text stays null; a null ``doc_id`` sorts first. Rows with equal
-    ``doc_id`` and text are one document and get the same result. Texts of
-    fewer than three lines have no window and stay as they are.
+    ``doc_id`` and text are one document and get the same result. A text of
+    fewer than three lines is one window: it goes if another such text has the
+    same lines, and stays if they only occur within a longer text.
 
     Finding repeats shuffles hashes only, pre-aggregated per window, so that a
     passage shared by a third of all documents costs one row per task there.
@@ -91,9 +96,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         _without_windows(F.col("row.text"), F.col("cut"))
     )
     covered = F.array_distinct(F.flatten(F.transform("cut", lambda p: F.sequence(p, p + WINDOW - 1))))
+    n_lines = F.size(_text_line_places(F.split("row.text", "\n")))
     return joined.select(
         *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names],
-        F.coalesce(F.size(covered), F.lit(0)).alias("n_removed_lines"),
+        F.when(F.col("cut").isNull(), 0).otherwise(F.least(F.size(covered), n_lines)).alias("n_removed_lines"),
     )
 
 

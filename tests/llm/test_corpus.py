@@ -57,6 +57,12 @@ def test_later_windows_of_three_lines_go(spark):
     assert kept == {0: "a\nb\nc\nd", 1: "x\n\ny", 2: "a\nb", 3: None, 4: "q"}
 
 
+def test_copies_of_texts_shorter_than_a_window_go(spark):
+    docs = table(spark, ["a", "a\nb", "a\n\nb", "a", "b\na", "a\nb\nc", "", ""])
+    kept = [(r.text, r.n_removed_lines) for r in lines.remove_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert kept == [("a", 0), ("a\nb", 0), ("", 2), ("", 1), ("b\na", 0), ("a\nb\nc", 0), ("", 0), ("", 0)]
+
+
 def test_packing_equals_best_fit_piece_by_piece():
     for _ in range(30):
         lengths = sorted(rng.integers(1, 33, 60).tolist(), reverse=True)
