@@ -27,30 +27,66 @@ FEATURES = [
 ]
 
 
+def _word_candidates(word: Column) -> Column:
+    """(candidate, lead) of every candidate in ``word``; ``lead`` is what stands in front of it there.
+
+    A name assigned to in the word belongs to ``lead``: ``key=value`` gives
+    ``value``. Where no side of the equals signs is a candidate alone, the last one counts.
+    """
+    # words hold no white space, so every second piece is a run of candidate characters
+    pieces = F.split(F.regexp_replace(word, f"({CANDIDATE})", " $1 "), " ")
+
+    def in_run(run: Column, i: Column, pieces: Column) -> Column:
+        lead = F.concat(F.when(i > 1, F.get(pieces, i - 2)).otherwise(""), F.get(pieces, i - 1))
+        sides = F.transform(
+            F.array(F.split(run, "(?<==)(?=[^=])")),
+            lambda sides: F.transform(
+                sides,
+                lambda side, k: F.struct(
+                    F.when(k < F.size(sides) - 1, F.regexp_replace(side, "=$", "")).otherwise(side).alias("candidate"),
+                    F.concat(lead, F.array_join(F.slice(sides, 1, k), "")).alias("lead"),
+                ),
+            ),
+        )[0]
+        alone = F.filter(sides, lambda s: (F.length(s["candidate"]) >= 16) & s["candidate"].rlike("[0-9]"))
+        return F.when(F.size(alone) > 0, alone).otherwise(F.slice(sides, -1, 1))
+
+    found = F.transform(
+        F.array(pieces),
+        lambda pieces: F.transform(
+            pieces, lambda run, i: F.when((i % 2 == 1) & run.rlike("[0-9]"), in_run(run, i, pieces))
+        ),
+    )[0]
+    return F.flatten(F.array_compact(found))
+
+
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """One row per candidate in ``docs``: doc_id, path, place (word number from 0), candidate, before, after.
 
-    ``before`` holds the two words in front. ``path`` names the column that
-    tells where a document comes from. Null texts have no candidates; repeated
-    rows and repeated candidates are reported each time.
+    A word can hold several candidates. ``before`` holds the two words in front
+    and what leads to the candidate in its own word. ``path`` names the column
+    that tells where a document comes from. Null texts have no candidates;
+    repeated rows and repeated candidates are reported each time.
     """
     words = F.split("text", r"\s+")
 
     def near(words: Column) -> Column:
-        return F.array_compact(
-            F.transform(
-                words,
-                lambda w, i: F.when(
-                    (F.length(w) >= 16) & w.rlike(CANDIDATE) & w.rlike("[0-9]"),
-                    F.struct(
+        found = F.transform(
+            words,
+            lambda w, i: F.when(
+                (F.length(w) >= 16) & w.rlike(CANDIDATE) & w.rlike("[0-9]"),
+                F.transform(
+                    _word_candidates(w),
+                    lambda c: F.struct(
                         i.alias("place"),
-                        F.regexp_extract(w, CANDIDATE, 0).alias("candidate"),
-                        F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), F.regexp_extract(w, rf"^(.*?){CANDIDATE}", 1)).alias("before"),
+                        c["candidate"].alias("candidate"),
+                        F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), c["lead"]).alias("before"),
                         F.get(words, i + 1).alias("after"),
                     ),
                 ),
-            )
+            ),
         )
+        return F.flatten(F.array_compact(found))
 
     where = F.col(path) if path else F.lit(None).cast("string")
     return docs.select("doc_id", where.alias("path"), F.inline(F.transform(F.array(words), near)[0]))

@@ -177,3 +177,17 @@ def test_secrets_are_told_from_hashes(spark):
     judged = secret_scan.judge_candidates(found, model).collect()
     assert len(judged) == 80 and all(r.is_secret == bool(r.doc_id % 2) for r in judged)
     assert secret_scan.train_secret_filter(found.limit(0).selectExpr("*", "1 AS is_secret")) is None
+
+
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    # made-up keys
+    a, b = (hashlib.sha1(x).hexdigest() for x in (b"a", b"b"))
+    texts = [
+        f'{{"key":"{a}","secret":"{b}"}}', f"see https://host/a/long/path/to?token={a}", f"API_KEY={a}==",
+        f"{a}={b}", "API_KEY=abc123def456", '"no-digits-in-this-one",1', *ODD,
+    ]
+    found = secret_scan.find_candidates(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.candidate) for r in found] == [
+        (0, a), (0, b), (1, a), (2, a + "=="), (3, a), (3, b), (4, "abc123def456")]
+    features = secret_scan.candidate_features(secret_scan.find_candidates(table(spark, texts[:3])), []).collect()
+    assert all(r.assigned and r.secret_word_before for r in features)
