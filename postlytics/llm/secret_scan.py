@@ -92,10 +92,9 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     return docs.select("doc_id", where.alias("path"), F.inline(F.transform(F.array(words), near)[0]))
 
 
-def common_words(docs: DataFrame, n: int = 300, share: float = 0.1) -> list[str]:
-    """The ``n`` most frequent words of four letters or more in about ``share`` of ``docs``, drawn by ``doc_id``."""
-    drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1000)) < 1000 * share)
-    words = drawn.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter(F.length("word") >= 4)
+def common_words(docs: DataFrame, n: int = 300) -> list[str]:
+    """The ``n`` most frequent words of four letters or more in ``docs``."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter(F.length("word") >= 4)
     ranked = words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(n)
     return [r.word for r in ranked.collect()]
 

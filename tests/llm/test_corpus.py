@@ -191,3 +191,8 @@ def test_every_secret_of_a_word_is_a_candidate(spark):
         (0, a), (0, b), (1, a), (2, a + "=="), (3, a), (3, b), (4, "abc123def456")]
     features = secret_scan.candidate_features(secret_scan.find_candidates(table(spark, texts[:3])), []).collect()
     assert all(r.assigned and r.secret_word_before for r in features)
+
+
+def test_the_dictionary_counts_every_document(spark):
+    docs = table(spark, [*ODD[:5], *[f"{w} Often" for w in WORDS[:40]]])
+    assert secret_scan.common_words(docs) == ["often", *sorted(set(WORDS[:40]))]
