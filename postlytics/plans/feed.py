@@ -43,6 +43,30 @@ SELECT msg_id, CASE WHEN json_type(value, '$.text') = 'VARCHAR'
                                ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) END AS text
 FROM k"""
 
+# Messages by kind, repeated deliveries and the median delay of each hour.
+FEED_QUALITY_SQL = f"""
+WITH k AS (
+  SELECT msg_id, arrived_at, date_trunc('hour', arrived_at) AS hour, value,
+         CASE WHEN {_POST} THEN 'post' WHEN NOT {_OBJ} THEN 'other' WHEN json_exists(value, '$.delete') THEN 'delete'
+              WHEN json_exists(value, '$.limit') THEN 'limit' ELSE 'other' END AS kind
+  FROM post_feed
+),
+p AS (
+  SELECT *, CASE WHEN kind = 'post' AND json_type(value, '$.id_str') = 'VARCHAR'
+                 THEN json_extract_string(value, '$.id_str') END AS id_str,
+         CASE WHEN kind = 'post'
+              THEN epoch_us(arrived_at) - epoch_us(try_strptime(json_extract_string(value, '$.created_at'),
+                                                                '%a %b %d %H:%M:%S %z %Y')) END AS delay
+  FROM k
+),
+r AS (SELECT *, id_str IS NOT NULL AND row_number() OVER (PARTITION BY id_str ORDER BY arrived_at, msg_id) > 1 AS again FROM p)
+SELECT hour, count(*) AS messages, count(*) FILTER (WHERE kind = 'post') AS posts,
+       count(*) FILTER (WHERE kind = 'delete') AS deletes, count(*) FILTER (WHERE kind = 'limit') AS limits,
+       count(*) FILTER (WHERE kind = 'other') AS other, count(*) FILTER (WHERE again) AS repeats,
+       median(delay) / 1e6 AS median_delay
+FROM r GROUP BY hour
+"""
+
 
 def parse_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feed message, parsed as a post or set aside with its raw value."""
@@ -59,6 +83,11 @@ def capture_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.capture_posts(read_feed(spark, base_dir), 1000)
 
 
+def feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed's health for each hour: messages by kind, repeated deliveries and the usual delay."""
+    return ops.feed_quality(read_feed(spark, base_dir))
+
+
 def read_json_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed messages read as JSON with an inferred schema, exposed as a SQL view.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlytics.operators import reports
 from postlytics.operators import sentiment as ops
 from postlytics.session import run_folder, stored
 from postlytics.sources import files
@@ -33,15 +34,15 @@ _WS = r"""CASE WHEN {t} = '' THEN ['']
 LOAD_LEXICON_SQL = f"WITH {_WORDS}\nSELECT word, is_pos, is_neg FROM words"
 
 
-def _scored(text: str, tokens: str, neg_rule: str) -> str:
+def _scored(text: str, tokens: str, neg_rule: str, carried: str = "id_str") -> str:
     return f"""
-t AS (SELECT row_number() OVER () AS rid, id_str, {text} AS text,
+t AS (SELECT row_number() OVER () AS rid, {carried}, {text} AS text,
              {tokens.format(t=text)} AS toks FROM posts),
 u AS (SELECT rid, unnest(toks) AS tok FROM t),
 m AS (SELECT u.rid, count(*) FILTER (WHERE w.is_pos) AS pos,
              count(*) FILTER (WHERE {neg_rule}) AS neg
       FROM u JOIN words w ON u.tok = w.word GROUP BY u.rid),
-s AS (SELECT t.rid, t.id_str, t.text, t.toks, CAST(coalesce(m.pos, 0) AS INTEGER) AS pos,
+s AS (SELECT t.*, CAST(coalesce(m.pos, 0) AS INTEGER) AS pos,
              CAST(coalesce(m.neg, 0) AS INTEGER) AS neg, CAST(len(t.toks) AS INTEGER) AS n_words
       FROM t LEFT JOIN m USING (rid))"""
 
@@ -78,6 +79,29 @@ tagged AS (SELECT unnest(regexp_extract_all(text, '(?:^|[ \\t\\n\\x0B\\f\\r])(#+
                   pos, neg, n_words FROM s)
 {_TAG_SCORE}"""
 
+# Posts, authors, replies and leaning of each day, country and language, with subtotals.
+DAILY_REPORT_SQL = f"""WITH {_WORDS},
+{_scored("text", _SPACE, "w.is_neg AND NOT w.is_pos", """CAST(try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y')
+             AT TIME ZONE 'UTC' AS DATE) AS day, place.country_code AS country, lang,
+             "user".id AS author, in_reply_to_status_id_str AS target""")}
+SELECT CASE grouping(day, country, lang) WHEN 7 THEN 'all' WHEN 3 THEN 'day' WHEN 1 THEN 'day_country'
+            WHEN 2 THEN 'day_lang' ELSE 'day_country_lang' END AS level,
+       day, country, lang, count(*) AS posts, count(DISTINCT author) AS authors, count(target) AS replies,
+       count(*) FILTER (WHERE pos > neg) AS positive, count(*) FILTER (WHERE neg > pos) AS negative
+FROM s GROUP BY GROUPING SETS ((), (day), (day, country), (day, lang), (day, country, lang))
+"""
+
+# Words that accounts use in posts leaning one way, against all accounts with such posts.
+LEXICON_CANDIDATES_SQL = f"""WITH {_WORDS},
+{_scored("text", _SPACE, "w.is_neg AND NOT w.is_pos", '"user".id AS author')},
+l AS (SELECT author, pos > neg AS up, text FROM s WHERE author IS NOT NULL AND pos <> neg),
+c AS (SELECT count(DISTINCT author) FILTER (WHERE up) AS p, count(DISTINCT author) FILTER (WHERE NOT up) AS n FROM l),
+used AS (SELECT author, up, unnest(regexp_split_to_array(lower(replace(text, chr(10), '')), '[ \\t\\n\\x0B\\f\\r]+')) AS word FROM l),
+k AS (SELECT word, count(DISTINCT author) FILTER (WHERE up) AS positive, count(DISTINCT author) FILTER (WHERE NOT up) AS negative
+      FROM used WHERE word <> '' AND word NOT IN (SELECT lower(trim(word)) FROM words) GROUP BY word)
+SELECT word, positive, negative, ((positive + 1) / (p + 2)) / ((negative + 1) / (n + 2)) AS lean FROM k, c
+"""
+
 
 def _lexicon_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "lexicon_lines")
@@ -123,3 +147,14 @@ def hashtag_sentiment_lower(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     files.write_text(scores, f"{folder}/lines", sep="\t")
     return scores
+
+
+def daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's posts, authors, replies and sentiment by country and language, with subtotals."""
+    return reports.daily_report(read_posts(spark, base_dir), word_lists(spark, base_dir))
+
+
+def lexicon_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that accounts use mostly in positive or mostly in negative posts and that no list holds."""
+    lines = _lexicon_lines(spark, base_dir)
+    return reports.lexicon_candidates(read_posts(spark, base_dir), ops.WordLists.from_lines(lines), ops.load_lexicon(lines))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.text import HASHTAG_SCAN
 from postlytics.operators import hashtags as tag_ops
+from postlytics.operators import reports
 from postlytics.operators import text_stats as ops
 from postlytics.session import run_database, run_folder, stored
 from postlytics.sources import files
@@ -115,6 +116,21 @@ tf AS (SELECT term, doc_id, count(*) AS tf FROM t GROUP BY term, doc_id)
 SELECT term, doc_id, tf, count(*) OVER (PARTITION BY term) AS df FROM tf
 """
 
+# Wordings that several posts share, apart from case, spacing, digits, mentions and links.
+COPIED_MESSAGES_SQL = r"""
+WITH w AS (
+  SELECT id_str, "user".id AS user_id, text, try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') AS posted,
+         array_to_string(list_filter(list_transform(
+           list_filter(regexp_split_to_array(lower(text), '[ \t\n\x0B\f\r]+'),
+                       lambda t: NOT regexp_matches(t, '^(@|https?://)')),
+           lambda t: regexp_replace(t, '[0-9]', '', 'g')), lambda t: t <> ''), ' ') AS wording
+  FROM posts
+)
+SELECT wording, count(DISTINCT id_str) AS posts, count(DISTINCT user_id) AS users, count(DISTINCT text) AS texts,
+       min(posted) AS first_at, max(posted) AS last_at
+FROM w WHERE wording <> '' GROUP BY wording HAVING count(DISTINCT id_str) > 1
+"""
+
 
 def _posts_tfidf_sql(formula: str) -> str:
     return f"""
@@ -333,3 +349,8 @@ def hashtag_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     table = f"{db}.lookuptable"
     tag_ops.hashtag_lookup(_texts(spark, base_dir)).write.mode("overwrite").saveAsTable(table)
     return spark.table(table)
+
+
+def copied_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages posted over and over in nearly the same words, by one account or by many."""
+    return reports.copied_messages(read_posts(spark, base_dir))
