@@ -17,18 +17,27 @@ from postlytics.llm.packing import default_tokenizer, pack_pieces, tokenized_pie
 from postlytics.session import run_folder, stored
 
 
+def _set_apart(docs: DataFrame, *made: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named like those a stage makes under other names, and what each was called."""
+    names = {f"{c} of the input": c for c in docs.columns if c in made}
+    return docs.withColumnsRenamed({c: n for n, c in names.items()}), names
+
+
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach, with the language found as ``lang``."""
     tables = learn_languages(docs.filter(~held_out(F.col("doc_id"))))
-    known = identify_language(docs, tables).filter(F.col("lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    apart, names = _set_apart(docs, "lang_pred", "score")
+    known = identify_language(apart, tables).filter(F.col("lang_pred") != UNDETERMINED)
+    known = known.withColumn("lang", F.col("lang_pred")).select(*apart.columns)
+    return known.withColumnsRenamed(names)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred before; a document that holds nothing else goes."""
-    cut = remove_repeated_lines(docs)
-    left = cut.filter((F.col("n_removed_lines") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    apart, names = _set_apart(docs, "n_removed_lines")
+    left = remove_repeated_lines(apart).filter((F.col("n_removed_lines") == 0) | (F.trim("text") != ""))
+    left = left.withColumn("n_chars", F.length("text").cast("long")).select(*apart.columns)
+    return left.withColumnsRenamed(names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    return remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    apart, names = _set_apart(docs, "overlaps")
+    return remove_contaminated(apart, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).withColumnsRenamed(names)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

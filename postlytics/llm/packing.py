@@ -39,7 +39,6 @@ _BEGINS = ~np.eye(5, dtype=bool)
 _BEGINS[_DIGIT, _DIGIT] = True
 _BEGINS[:, _SPACE] = False
 _BEGINS[_APOSTROPHE, _LETTER] = _BEGINS[_APOSTROPHE, _MARK] = _BEGINS[_MARK, _APOSTROPHE] = False
-_encoders: dict[str, UnitEncoder] = {}
 
 
 class UnitEncoder:
@@ -134,11 +133,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     equal or null ids are separate documents.
     """
 
+    # Each task gets its own copy of this list, so its encoder goes when the task ends.
+    encoder: list[UnitEncoder] = []
+
     def encode(rows: pa.StructArray) -> dict[str, pa.Array]:
-        if tokenizer_file not in _encoders:
+        if not encoder:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            _encoders[tokenizer_file] = UnitEncoder(tokenizer_file)
-        return {"ids": pa.array(encode_texts(rows.field("text"), _encoders[tokenizer_file]), pa.binary())}
+            encoder.append(UnitEncoder(tokenizer_file))
+        return {"ids": pa.array(encode_texts(rows.field("text"), encoder[0]), pa.binary())}
 
     whole = map_rows(docs.select("doc_id", "text"), encode, "ids binary", keep=["doc_id"])
     n_tokens = (F.octet_length("ids") / 4).cast("int")
