@@ -23,10 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        # Merge joins keep the rounds off the driver, which would otherwise collect and send out a table in each.
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")).hint("merge")
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.union(links.join(least, "a").filter("a <> m").select("a", F.col("m").alias("b"))).distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        smallest = large.groupBy("a").agg(F.min("b").alias("m")).hint("merge")
         small = large.join(smallest, "a")
         links = rounds.keep(
             small.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", "m")).distinct()
