@@ -24,6 +24,7 @@ from postlytics.session import run_folder, stored
 from postlytics.sources.feed import is_post, parsed_json, post_fields
 from postlytics.sources.tables import FEED, POST, accept_repeated_keys, read_table
 from postlytics.streaming import operators as ops
+from postlytics.streaming.tables import KeyedTable
 from postlytics.streaming.runner import (
     is_missing,
     read_batches,
@@ -166,6 +167,33 @@ last AS (SELECT max(iv) AS T FROM msgs)
 SELECT tag, sum(x * pow(0.9, T - iv + 1)) AS score FROM x, last GROUP BY tag
 """
 
+# Newest delivery of every post that no notice deletes.
+STREAM_CURRENT_POSTS_SQL = f"""
+WITH p AS (
+  SELECT json_extract_string(value, '$.id_str') AS id_str, msg_id, arrived_at, json_extract_string(value, '$.text') AS text
+  FROM post_feed WHERE {_POST_MSG} AND json_type(value, '$.id_str') = 'VARCHAR'
+),
+d AS (SELECT json_extract_string(value, '$.delete.status.id_str') AS id_str FROM post_feed
+      WHERE CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value, '$.delete.status.id_str') = 'VARCHAR' ELSE false END)
+SELECT id_str, arg_max(msg_id, (arrived_at, msg_id)) AS msg_id, max(arrived_at) AS arrived_at,
+       arg_max(text, (arrived_at, msg_id)) AS text, count(*) AS deliveries
+FROM p WHERE id_str <> '' AND id_str NOT IN (SELECT id_str FROM d) GROUP BY id_str
+"""
+
+# Each reply with the post it answers, first deliveries on both sides.
+STREAM_REPLY_PAIRS_SQL = f"""
+WITH m AS (
+  SELECT json_extract_string(value, '$.id_str') AS id, msg_id, arrived_at, json_extract_string(value, '$.text') AS text,
+         CASE WHEN json_type(value, '$.in_reply_to_status_id_str') = 'VARCHAR'
+              THEN json_extract_string(value, '$.in_reply_to_status_id_str') END AS target
+  FROM post_feed WHERE {_POST_MSG} AND json_type(value, '$.id_str') = 'VARCHAR'
+),
+p AS (SELECT * FROM m WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at, msg_id) = 1)
+SELECT r.id AS reply_id, t.id AS post_id, r.text AS reply_text, t.text AS post_text,
+       greatest(r.arrived_at, t.arrived_at) AS complete_at
+FROM p r JOIN p t ON r.target = t.id
+"""
+
 
 def _feed_stream(spark: SparkSession, base_dir: str):
     accept_repeated_keys(spark)
@@ -345,11 +373,11 @@ def stream_lifetime_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashtag_trend(spark: SparkSession, feed: DataFrame, lexicon: DataFrame, folder: str) -> DataFrame:
-    """Decaying hourly hashtag sentiment from sums that every micro-batch adds.
+    """Decaying hourly hashtag sentiment, the score of each tag kept in stream state.
 
-    Each batch writes its ``(hour, tag, net, words)`` sums to a folder of its
-    own, which a replay overwrites. The report adds them up per hour before it
-    takes ratios, so posts that arrive in any later batch count in their hour.
+    A first query writes each batch's ``(hour, tag, net, words)`` sums. A second
+    one adds them to the state of their tags and updates a table of scores. Both
+    resume from their checkpoints under ``folder``.
     """
     lists = sentiment.WordLists.from_lines(lexicon)
 
@@ -358,7 +386,11 @@ def hashtag_trend(spark: SparkSession, feed: DataFrame, lexicon: DataFrame, fold
 
     run_batches(feed, each, f"{folder}/checkpoint")
     schema = T._parse_datatype_string(ops.TREND_PARTIAL_SCHEMA)
-    return ops.trend_report(read_batches(spark, f"{folder}/partials", schema))
+    trend = KeyedTable(spark, f"{folder}/trend", "tag", ops.TREND_SCHEMA)
+    if not read_batches(spark, f"{folder}/partials", schema).isEmpty():
+        sums = spark.readStream.schema(schema.add("batch_id", "long")).parquet(f"{folder}/partials").drop("batch_id")
+        run_batches(ops.trend_stream(sums), lambda b, i: trend.update(b, i, ops.newest_trend), f"{folder}/trend_checkpoint", "update")
+    return ops.trend_report(trend.read())
 
 
 def stream_hashtag_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,6 +399,38 @@ def stream_hashtag_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtag_trend(spark, _feed_stream(spark, base_dir), _lexicon(spark, base_dir), folder)
 
 
+def current_posts(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """Keep the table of current posts under ``folder`` up to date from ``feed``, and return it.
+
+    Every batch updates the rows of its ids: the newest delivery stays, and a
+    deleted post's text goes from the table for good. A stopped job resumes from
+    its checkpoint; the table is the same in whatever order messages are read.
+    """
+    table = KeyedTable(spark, f"{folder}/posts", "id_str", ops.CURRENT_POSTS_SCHEMA)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.update(ops.merge_current_posts(ops.post_changes(batch)), batch_id, ops.merge_current_posts)
+
+    run_batches(feed, each, f"{folder}/checkpoint")
+    return table.read().filter(~F.col("deleted")).select("id_str", "newest.msg_id", "newest.arrived_at", "newest.text", "deliveries")
+
+
+def stream_current_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest delivery of each post on the feed, deleted posts taken out."""
+    return current_posts(spark, _feed_stream(spark, base_dir), run_folder(spark, "stream_current_posts"))
+
+
+def reply_pairs(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """Write replies with the posts they answer under ``folder`` as soon as both are there, and return the pairs so far."""
+    run_to_files(ops.reply_pairs_stream(feed), f"{folder}/pairs", f"{folder}/checkpoint")
+    return ops.first_reply_pairs(spark.read.schema(ops.REPLY_PAIRS_SCHEMA).parquet(f"{folder}/pairs"))
+
+
+def stream_reply_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reply on the feed with the post it answers."""
+    return reply_pairs(spark, _feed_stream(spark, base_dir), run_folder(spark, "stream_reply_pairs"))
+
+
 def english(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Posts whose text is identified as English, lower-cased: ``msg_id, ..., text``."""
     keep = [c for c in posts.columns if c != "text"]

@@ -59,6 +59,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Rounds:
     """The state of an iteration: every round is stored, then the one before it removed.
 
@@ -74,7 +80,6 @@ class Rounds:
     def keep(self, state: DataFrame) -> DataFrame:
         latest = stored(state, f"{self._folder}/{self._number}")
         if self._number > 0:
-            previous = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._number - 1}")
-            previous.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(previous, True)
+            remove_folder(self._spark, f"{self._folder}/{self._number - 1}")
         self._number += 1
         return latest

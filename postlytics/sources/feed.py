@@ -8,7 +8,7 @@ messages parse to null and are rejected, never failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.time import parse_post_time
@@ -29,6 +29,12 @@ def parsed_json(value: Column | str) -> Column:
     return F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
 
 
+def parse_messages(feed: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the message as VARIANT ``_v``, parsed once however often later filters and columns use it."""
+    # Spark moves no filter below an explode, where it would parse the message again.
+    return feed.select(*keep, F.explode(F.array(parsed_json("value"))).alias("_v"))
+
+
 def json_type(v: Column, path: str) -> Column:
     """Type name of the JSON value at ``path`` (``STRING``, ``OBJECT``, ...)."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))

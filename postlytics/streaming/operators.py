@@ -5,7 +5,8 @@ micro-batch (counts, sums and maxima per window) and merged when read, so
 every post counts however late it arrives and no window state grows in the
 stream. Where state across batches is the point (lifetime maxima, decaying
 hashtag scores) a second query feeds those small per-window partial rows to
-``applyInPandasWithState``, whose state lives in the checkpoint.
+``applyInPandasWithState``, whose state lives in the checkpoint. Current posts
+are a stored table that batches update by id.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postlytics.functions.text import extract_hashtags, split_whitespace
 from postlytics.operators import sentiment
-from postlytics.sources.feed import is_post, json_string, parsed_json
+from postlytics.sources.feed import is_post, json_string, parse_messages
 
 WINDOW = "5 seconds"
 
@@ -31,10 +32,89 @@ STATS_PARTIAL_SCHEMA = (
 
 def parse_text(feed: DataFrame, *keep: str) -> DataFrame:
     """Feed messages that are posts: ``keep`` columns plus ``text``; others dropped."""
-    v = parsed_json("value")
-    staged = feed.select("msg_id", *[k for k in keep if k != "msg_id"], "value", v.alias("_v"))
-    return staged.filter(is_post(F.col("_v"))).select(
-        "msg_id", *[k for k in keep if k != "msg_id"], json_string(F.col("_v"), "$.text").alias("text")
+    keep = ["msg_id", *[k for k in keep if k != "msg_id"]]
+    posts = parse_messages(feed, *keep).filter(is_post(F.col("_v")))
+    return posts.select(*keep, json_string(F.col("_v"), "$.text").alias("text"))
+
+
+_DELIVERY = "struct<arrived_at: timestamp, msg_id: bigint, text: string>"
+CURRENT_POSTS_SCHEMA = f"id_str string, newest {_DELIVERY}, deliveries bigint, deleted boolean"
+
+
+def post_changes(feed: DataFrame) -> DataFrame:
+    """What each message does to the table of current posts: a delivery of its post, or the deletion of one."""
+    v = F.col("_v")
+    id_str = F.when(is_post(v), F.nullif(json_string(v, "$.id_str"), F.lit("")))
+    delivery = F.struct("arrived_at", "msg_id", json_string(v, "$.text").alias("text")).cast(_DELIVERY)
+
+    def change(id_str, newest, deliveries: int, deleted: bool):
+        return F.struct(
+            id_str.alias("id_str"), newest.alias("newest"), F.lit(deliveries).cast("bigint").alias("deliveries"),
+            F.lit(deleted).alias("deleted"),
+        )
+
+    deletion = change(json_string(v, "$.delete.status.id_str"), F.lit(None).cast(_DELIVERY), 0, True)
+    done = F.array(change(id_str, delivery, 1, False), deletion)
+    return parse_messages(feed, "msg_id", "arrived_at").select(F.inline(done)).filter(F.col("id_str").isNotNull())
+
+
+def merge_current_posts(rows: DataFrame) -> DataFrame:
+    """One row per id: its newest delivery and their number, or only a mark once it is deleted.
+
+    The mark stays for good, so that a deletion holds even for deliveries that are read later.
+    """
+    merged = rows.groupBy("id_str").agg(
+        F.max("newest").alias("newest"), F.sum("deliveries").alias("deliveries"), F.bool_or("deleted").alias("deleted")
+    )
+    return merged.select(
+        "id_str", F.when(~F.col("deleted"), F.col("newest")).alias("newest"),
+        F.when(F.col("deleted"), 0).otherwise(F.col("deliveries")).alias("deliveries"), "deleted",
+    )
+
+
+# ---- replies and the posts they answer --------------------------------------
+
+_ANSWER = {
+    "reply_at": "timestamp", "reply_msg": "bigint", "unanswered": "boolean", "post_at": "timestamp", "post_msg": "bigint",
+    "post_id": "string", "reply_text": "string", "post_text": "string",
+}
+REPLY_PAIRS_SCHEMA = ", ".join(["reply_id string", *[f"{name} {kind}" for name, kind in _ANSWER.items()]])
+
+
+def reply_pairs_stream(feed: DataFrame) -> DataFrame:
+    """A row for every post delivered, and one for each meeting of a reply with the post it answers.
+
+    Stream state holds both sides, so either may arrive first, any time apart.
+    """
+    v = F.col("_v")
+    posts = parse_messages(feed, "msg_id", "arrived_at").filter(is_post(v)).select(
+        json_string(v, "$.id_str").alias("id"), json_string(v, "$.in_reply_to_status_id_str").alias("target"),
+        "arrived_at", "msg_id", json_string(v, "$.text").alias("text"),
+    ).filter("id <> ''")
+    replies = posts.filter(F.col("target").isNotNull()).select(
+        F.col("id").alias("reply_id"), "target", F.col("arrived_at").alias("reply_at"),
+        F.col("msg_id").alias("reply_msg"), F.col("text").alias("reply_text"),
+    )
+    answered = posts.select(
+        F.col("id").alias("post_id"), F.col("arrived_at").alias("post_at"), F.col("msg_id").alias("post_msg"), F.col("text").alias("post_text")
+    )
+    pairs = replies.join(answered, F.col("target") == F.col("post_id")).withColumn("unanswered", F.lit(False))
+    alone = posts.select(F.col("id").alias("reply_id"), F.col("arrived_at").alias("reply_at"), F.col("msg_id").alias("reply_msg"),
+                         F.lit(True).alias("unanswered"))
+    columns = ["reply_id", *_ANSWER]
+    missing = {c: F.lit(None).cast(kind) for c, kind in _ANSWER.items() if c not in alone.columns}
+    return pairs.select(*columns).union(alone.withColumns(missing).select(*columns))
+
+
+def first_reply_pairs(rows: DataFrame) -> DataFrame:
+    """Each reply's pair, of repeated deliveries the first on either side.
+
+    Every delivery of a post has a row without an answer, so a reply whose first
+    delivery is answered by nothing gives none, whatever a later one points at.
+    """
+    first = rows.groupBy("reply_id").agg(F.min(F.struct(*_ANSWER)).alias("p"))
+    return first.filter(~F.col("p.unanswered")).select(
+        "reply_id", "p.post_id", "p.reply_text", "p.post_text", F.greatest("p.reply_at", "p.post_at").alias("complete_at")
     )
 
 
@@ -176,20 +256,50 @@ def trend_partials(posts: DataFrame, lists: sentiment.WordLists, seconds: int =
     return sums.unionByName(busy)
 
 
-def trend_report(partials: DataFrame) -> DataFrame:
-    """Score of every tag at the last busy interval ``T``: the sum of ``x(t) * 0.9^(T - t + 1)``.
+TREND_STATE_SCHEMA = "version bigint, intervals array<bigint>, nets array<bigint>, words array<bigint>"
+TREND_SCHEMA = "tag string, version bigint, interval bigint, score double"
+# Stands for every post, so that its last interval is that of the feed; hashtags begin with '#'.
+ANY_TAG = ""
 
-    ``x(t)`` is the ratio of an interval's sums over all batches.
+
+def trend_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add one tag's sums to its state and report its score as of its own last interval.
+
+    The state keeps the sums of every interval in which the tag was used, so
+    posts that arrive late change the ratio of their interval exactly.
     """
-    last = partials.agg(F.max("interval")).first()[0]
-    per = (
-        partials.filter(F.col("tag").isNotNull())
-        .groupBy("tag", "interval")
-        .agg(F.sum("net").alias("net"), F.sum("words").alias("words"))
+    version, *held = state.get if state.exists else (0, [], [], [])
+    sums = {t: (net, words) for t, net, words in zip(*held)}
+    for batch in batches:
+        for t, net, words in zip(*(batch[c].tolist() for c in ("interval", "net", "words"))):
+            before = sums.get(t, (0, 0))
+            sums[t] = (before[0] + net, before[1] + words)
+    times = sorted(sums)
+    state.update((version + 1, times, [sums[t][0] for t in times], [sums[t][1] for t in times]))
+    last = times[-1]
+    score = sum(sums[t][0] / sums[t][1] * DECAY ** (last - t + 1) for t in times if sums[t][1])
+    yield pd.DataFrame({"tag": [key[0]], "version": [version + 1], "interval": [last], "score": [float(score)]})
+
+
+def trend_stream(partials: DataFrame) -> DataFrame:
+    """Scores of the tags in each batch of ``trend_partials``, kept in stream state."""
+    keyed = partials.withColumn("tag", F.coalesce("tag", F.lit(ANY_TAG)))
+    return keyed.groupBy("tag").applyInPandasWithState(
+        trend_step, TREND_SCHEMA, TREND_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    x = F.when(F.col("words") != 0, F.col("net") / F.col("words")).otherwise(F.lit(0.0))
-    return per.groupBy("tag").agg(
-        F.sum(x * F.pow(F.lit(DECAY), F.lit(last) - F.col("interval") + 1)).alias("score")
+
+
+def newest_trend(rows: DataFrame) -> DataFrame:
+    """The latest version of each tag's score."""
+    newest = rows.groupBy("tag").agg(F.max(F.struct("version", "interval", "score")).alias("n"))
+    return newest.select("tag", "n.version", "n.interval", "n.score")
+
+
+def trend_report(trend: DataFrame) -> DataFrame:
+    """Score of every tag at the last interval that holds any post: idle tags decay until then."""
+    last = trend.filter(F.col("tag") == ANY_TAG).select("interval").scalar()
+    return trend.filter(F.col("tag") != ANY_TAG).select(
+        "tag", (F.col("score") * F.pow(F.lit(DECAY), last - F.col("interval"))).alias("score")
     )
 
 

@@ -74,10 +74,11 @@ def write_batch(df: DataFrame, sink: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{sink}/batch_id={batch_id}")
 
 
-def run_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Run ``fn(batch, batch_id)`` on every micro-batch of the available input."""
     q = (
         df.writeStream.foreachBatch(fn)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
