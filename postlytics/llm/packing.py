@@ -16,14 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from postlytics.llm.text_arrays import map_rows, run_hashes, utf8_slices
 from postlytics.session import run_folder, stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-KNOWN_UNITS = 1_500_000
+KNOWN_UNITS = 500_000
 # Letters outside ASCII that have one lower-case form and no other spelling.
 _PLAIN_LETTERS = "À-ÖØ-öø-įı-ɏ"
 _SPACE, _LETTER, _DIGIT, _MARK, _APOSTROPHE = range(5)
@@ -224,39 +223,29 @@ def plan_packing(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndar
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
-    The rows are written once to the shared run folder, numbered per task and
-    length; counts per task then turn these numbers into ranks over all rows,
-    so neither a common length nor the whole table ever stands in one task.
+    The rows are written once to the shared run folder, each with a number. Only
+    lengths and numbers are ranked and placed, and the rows then join their
+    places. Ranks come from counts per task and length, so neither a common
+    length nor the whole table ever stands in one task.
     """
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    packed = pieces.select(F.struct(*names).alias("row"), F.col("length"), F.spark_partition_id().alias("task"))
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            lengths = batch.column(1).to_numpy(zero_copy_only=False)
-            order = np.argsort(lengths, kind="stable")
-            counts = np.bincount(lengths, minlength=capacity + 1)
-            ranks = np.empty(len(lengths), np.int64)
-            ranks[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts, counts)
-            ranks += seen[lengths]
-            seen += counts
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ranks)], ["row", "length", "task", "rank"])
-
-    schema = StructType([*packed.schema.fields, StructField("rank", LongType())])
-    numbered = stored(packed.mapInArrow(number, schema), run_folder(pieces.sparkSession, "packing"))
-    counts = numbered.groupBy("length", "task").agg(F.count("*").alias("n"))
+    numbered = pieces.select(F.struct(*names).alias("row"), "length", F.monotonically_increasing_id().alias("number"))
+    numbered = stored(numbered, run_folder(pieces.sparkSession, "packing"))
+    # the upper bits of a number are those of the task that gave it
+    lengths = numbered.select("length", "number", F.shiftright("number", 33).alias("task"))
+    counts = lengths.groupBy("length", "task").agg(F.count("*").alias("n"))
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = pieces.sparkSession.sparkContext.broadcast(plan_packing(histogram, capacity))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    ranked = numbered.join(bases, ["length", "task"]).select(
-        "row.*", (F.col("base") + F.col("rank")).alias("packing_rank")
+    within = F.row_number().over(Window.partitionBy("length", "task").orderBy("number")) - 1
+    ranked = lengths.withColumn("rank", within).join(bases, ["length", "task"]).select(
+        "number", "length", (F.col("base") + F.col("rank")).alias("rank")
     )
 
     def place(rows: pa.StructArray) -> dict[str, pa.Array]:
         length, first_rank, each, first_bin, offset = plan.value.T
-        lengths, ranks = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("length", "packing_rank"))
+        lengths, ranks = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("length", "rank"))
         keys = (capacity - length << 48) + first_rank
         step = np.searchsorted(keys, (capacity - lengths << 48) + ranks, "right") - 1
         ranks = ranks - first_rank[step]
@@ -265,7 +254,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             "offset": pa.array(offset[step] + ranks % each[step] * lengths),
         }
 
-    return map_rows(ranked, place, "sequence_id long, offset long", keep=names)
+    places = map_rows(ranked, place, "sequence_id long, offset long", keep=["number"])
+    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def default_tokenizer() -> str:
