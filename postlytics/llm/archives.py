@@ -15,6 +15,8 @@ from postlytics.session import run_folder
 LINE = "\r\n"
 #: Shorter payloads are stored again each time.
 REVISIT_BYTES = 100
+#: What a revisit record says about itself: its payload has the digest of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
 CAPTURES_PER_FILE = 20_000
 RECORD = (
@@ -37,8 +39,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     ``page_id`` (null first) is stored; the others become revisit records that
     refer to it. A null ``html`` is an empty payload. Blanks and control
     characters in a ``url`` become ``%20``. Repeated rows are separate
-    captures. ``pages`` is read twice and must keep its row order, as stored
-    tables do.
+    captures. Records bear the time of writing. ``pages`` is read twice and must
+    keep its row order, as stored tables do.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(
@@ -52,10 +54,13 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     )
     known = rows.join(originals, F.col("digest") == F.col("shared"), "left")
     stored_id = F.concat(F.lit("<urn:sha256:"), "digest", F.lit(">"))
-    own_id = F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
+
+    def new_id() -> Column:
+        return F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
+
     revisit = F.coalesce(F.col("original") != F.col("row"), F.lit(False))
     known = known.withColumn("revisit", revisit).withColumn(
-        "record_id", F.when(F.col("original") == F.col("row"), stored_id).otherwise(own_id)
+        "record_id", F.when(F.col("original") == F.col("row"), stored_id).otherwise(new_id())
     )
     digest = F.concat(F.lit("sha256:"), "digest")
     head = F.concat(
@@ -64,17 +69,21 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     )
     host = F.coalesce(F.expr("try_parse_url(url, 'HOST')"), F.lit(""))
     path = F.coalesce(F.expr("try_parse_url(url, 'FILE')"), F.lit("/"))
-    about = {"WARC-Concurrent-To": F.col("record_id"), "WARC-Target-URI": F.col("url")}
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+    date = {"WARC-Date": F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")}
+    about = {**date, "WARC-Concurrent-To": F.col("record_id"), "WARC-Target-URI": F.col("url")}
     records = [
         _record(
-            {"WARC-Type": F.lit("request"), **about, "Content-Type": F.lit("application/http; msgtype=request")},
+            {"WARC-Type": F.lit("request"), "WARC-Record-ID": new_id(), **about, "Content-Type": F.lit("application/http; msgtype=request")},
             F.concat(F.lit("GET "), path, F.lit(f" HTTP/1.1{LINE}Host: "), host, F.lit(LINE * 2)),
         ),
         _record(
             {
                 "WARC-Type": F.when(F.col("revisit"), "revisit").otherwise("response"),
                 "WARC-Record-ID": F.col("record_id"),
+                **date,
                 "WARC-Target-URI": F.col("url"),
+                "WARC-Profile": F.when(F.col("revisit"), SAME_PAYLOAD),
                 "WARC-Refers-To": F.when(F.col("revisit"), stored_id),
                 "WARC-Payload-Digest": digest,
                 "Content-Type": F.lit("application/http; msgtype=response"),
@@ -82,7 +91,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
             F.concat(head, F.when(F.col("revisit"), "").otherwise(F.col("payload"))),
         ),
         _record(
-            {"WARC-Type": F.lit("metadata"), **about, "Content-Type": F.lit("application/warc-fields")},
+            {"WARC-Type": F.lit("metadata"), "WARC-Record-ID": new_id(), **about, "Content-Type": F.lit("application/warc-fields")},
             F.concat_ws(
                 "",
                 F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(LINE)),
@@ -155,7 +164,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id`` and its ``request``, ``response`` and ``metadata`` records.
 
     Requests and metadata name their response in ``concurrent_to``. A missing
-    record is null; of repeated ones any one counts.
+    record is null; of repeated ones any one counts. Records of other types,
+    such as those that describe a file, belong to no capture.
     """
     kind = F.col("record_type")
     record = F.struct(*records.columns)
@@ -164,6 +174,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         "response": kind.isin("response", "revisit"),
         "metadata": kind == "metadata",
     }
+    records = records.filter(kind.isin("request", "response", "revisit", "metadata"))
     return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
         *[F.first(F.when(is_role, record), ignorenulls=True).alias(role) for role, is_role in roles.items()]
     )
