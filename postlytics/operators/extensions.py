@@ -7,13 +7,21 @@ code on Arrow batches (pandas), never row by row through the JVM boundary.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import islice
 from typing import Any
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+
+# Results of user code that are sent back to Spark at a time.
+ROWS_TOGETHER = 10_000
 
 
 def register_scalar(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd.Series], return_type: str):
@@ -64,6 +72,33 @@ def _run_starts(keys: pd.DataFrame) -> np.ndarray:
     return np.flatnonzero(change)
 
 
+def _states(
+    batches: Iterator[pd.DataFrame], keys: list[str], init: Callable[[tuple], Any], step: Callable[[Any, pd.DataFrame], Any]
+) -> Iterator[tuple[tuple, Any]]:
+    """Each key with its folded state, from batches in which the rows of a key stand together."""
+    current = state = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        starts = [*_run_starts(pdf[keys]), len(pdf)]
+        for a, b in zip(starts[:-1], starts[1:]):
+            chunk = pdf.iloc[a:b]
+            key = tuple(None if pd.isna(v) else v for v in chunk[keys].iloc[0].tolist())
+            if key != current:
+                if current is not None:
+                    yield current, state
+                current, state = key, init(key)
+            state = step(state, chunk)
+    if current is not None:
+        yield current, state
+
+
+def _together(items: Iterator[Any]) -> Iterator[list]:
+    """``items`` in lists of up to ``ROWS_TOGETHER``, so that Arrow sends few and large batches."""
+    while some := list(islice(items, ROWS_TOGETHER)):
+        yield some
+
+
 def reduce_groups(
     df: DataFrame,
     keys: Sequence[str],
@@ -72,36 +107,45 @@ def reduce_groups(
     step: Callable[[Any, pd.DataFrame], Any],
     finish: Callable[[tuple, Any], pd.DataFrame],
     schema: str,
+    merge: Callable[[Any, Any], Any] | None = None,
 ) -> DataFrame:
     """Fold each key's rows, in ``order``, through user code, one chunk at a time.
 
-    Rows are hash-partitioned by ``keys`` and sorted by ``keys`` then
-    ``order`` inside each partition, so every group arrives contiguous and
-    ordered. For each group ``init(key)`` makes a state, ``step(state,
-    chunk)`` folds each ordered pandas chunk into it, and ``finish(key,
-    state)`` returns the group's output rows. Memory holds one chunk and one
-    state, however large a group is.
+    For each group ``init(key)`` makes a state, ``step(state, chunk)`` folds
+    each ordered pandas chunk into it, and ``finish(key, state)`` returns the
+    group's output rows. Memory holds one chunk and one state, however large a
+    group is.
+
+    With ``merge(earlier, later)``, which joins the states of two successive
+    runs of rows, a large group is cut by ``order`` into runs that many tasks
+    fold at once; states must then be picklable. Without it, all rows of a key
+    go through one task.
+
+    pandas holds whole numbers beside nulls as floats, so nullable keys above
+    2^53 should be passed as strings.
     """
     keys = list(keys)
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        state = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            starts = list(_run_starts(pdf[keys])) + [len(pdf)]
-            for a, b in zip(starts[:-1], starts[1:]):
-                chunk = pdf.iloc[a:b]
-                key = tuple(None if pd.isna(v) else v for v in chunk[keys].iloc[0].tolist())
-                if current is None or key != current[0]:
-                    if current is not None:
-                        yield finish(current[0], state)
-                    current = (key,)
-                    state = init(key)
-                state = step(state, chunk)
-        if current is not None:
-            yield finish(current[0], state)
-
-    return ordered.mapInPandas(run, schema)
+    def finished(states: Iterator[tuple[tuple, Any]]) -> Iterator[pd.DataFrame]:
+        for frames in _together(finish(key, state) for key, state in states):
+            yield pd.concat(frames, ignore_index=True)
+
+    if merge is None:
+        whole = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+        return whole.mapInPandas(lambda batches: finished(_states(batches, keys, init, step)), schema)
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Ranges are numbered in their order, and so are the tasks that read them.
+        run = TaskContext.get().partitionId()
+        for some in _together(_states(batches, keys, init, step)):
+            rows = pd.DataFrame([key for key, _ in some], columns=keys, dtype=object)
+            yield rows.assign(_run=run, _state=[pickle.dumps(state) for _, state in some])
+
+    def join(state: Any, runs: pd.DataFrame) -> Any:
+        found = [pickle.loads(s) for s in runs["_state"]]
+        return reduce(merge, found if state is None else [state, *found])
+
+    ranges = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    fields = [*df.select(*keys).schema, StructField("_run", IntegerType()), StructField("_state", BinaryType())]
+    runs = ranges.mapInPandas(fold, StructType(fields)).repartition(*keys).sortWithinPartitions(*keys, "_run")
+    return runs.mapInPandas(lambda batches: finished(_states(batches, keys, lambda key: None, join)), schema)

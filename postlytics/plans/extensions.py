@@ -86,6 +86,15 @@ def _gap_step(state, chunk: pd.DataFrame):
     return state
 
 
+def _gap_merge(earlier, later):
+    return {
+        "n": earlier["n"] + later["n"],
+        "first": earlier["first"],
+        "prev": later["prev"],
+        "max_gap": max(earlier["max_gap"], later["max_gap"], later["first"] - earlier["prev"]),
+    }
+
+
 def _gap_finish(key, state) -> pd.DataFrame:
     return pd.DataFrame(
         {
@@ -110,4 +119,5 @@ def reduce_groups(spark: SparkSession, base_dir: str) -> DataFrame:
         _gap_step,
         _gap_finish,
         "user_id long, posts long, span_seconds long, max_gap_seconds long",
+        merge=_gap_merge,
     )

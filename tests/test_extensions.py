@@ -1,6 +1,7 @@
 import re
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -66,3 +67,40 @@ def test_reduce_groups_folds_across_chunks(spark):
         "k long, vs string",
     )
     assert {(r.k, r.vs) for r in out.collect()} == {(1, "0,1,2,3,4"), (2, "0,1,2,3,4"), (None, "0,1,2,3,4")}
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Partitions stay apart, however few rows they hold."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, False)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_reduce_groups_spreads_a_large_group_and_keeps_its_order(spark, small_partitions):
+    hot, big = 7, (1 << 50) + 1
+    rows = [(hot, i) for i in range(4000)] + [(k, i) for k in (None, big, 8) for i in range(3)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(5)
+
+    def fold(state, chunk):
+        return [*state, *chunk["v"].tolist()]
+
+    out = ext.reduce_groups(
+        df, ["k"], ["v"], lambda key: [], fold,
+        lambda key, state: pd.DataFrame({"k": pd.array([key[0]], "Int64"), "vs": [",".join(map(str, state))], "runs": [state.count(-1)]}),
+        "k long, vs string, runs long",
+        # a mark where two runs meet shows that several tasks took part
+        merge=lambda earlier, later: [*earlier, -1, *later],
+    )
+    got = {r.k: ([int(v) for v in r.vs.split(",") if v != "-1"], r.runs) for r in out.collect()}
+    assert set(got) == {hot, big, 8, None}
+    assert got[hot][0] == list(range(4000)) and got[hot][1] > 0
+    assert all(got[k][0] == [0, 1, 2] for k in (None, big, 8))
+
+
+def test_reduce_groups_without_rows(spark):
+    df = spark.createDataFrame([], "k long, v long")
+    out = ext.reduce_groups(df, ["k"], ["v"], lambda key: 0, lambda s, c: s, lambda key, s: pd.DataFrame(), "k long", merge=max)
+    assert out.count() == 0
