@@ -61,8 +61,14 @@ def split_whitespace(text: Column | str) -> Column:
     return _split_keeping_leading(_col(text), ASCII_WS)
 
 
+def split_fields(text: Column | str) -> Column:
+    """Tab-separated fields of every line, empty ones included, without ASCII whitespace at their ends."""
+    fields = F.split(_col(text), "[\t\n]", -1)
+    return F.transform(fields, lambda f: F.regexp_replace(f, f"\\A{ASCII_WS}+|{ASCII_WS}+\\z", ""))
+
+
 def tokenize(text: Column | str, mode: str = "space") -> Column:
-    """Tokenize a text column; ``mode`` is ``space``, ``whitespace`` or ``terms``."""
+    """Tokenize a text column; ``mode`` is ``space``, ``whitespace``, ``tab`` or ``terms``."""
     if mode == "space":
         return split_space(text)
     if mode == "whitespace":
@@ -70,8 +76,7 @@ def tokenize(text: Column | str, mode: str = "space") -> Column:
     if mode == "terms":
         return terms(text)
     if mode == "tab":
-        t = _col(text)
-        return F.transform(F.split(t, "\t", -1), lambda x: F.trim(x))
+        return split_fields(text)
     raise ValueError(f"unknown tokenizer mode {mode!r}")
 
 

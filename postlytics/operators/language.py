@@ -11,6 +11,9 @@ code to every task, so it needs no shuffle.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,9 @@ UNICODE_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{202
 # Trigrams kept per language.
 TOP_K = 300
 
+# Characters whose trigrams are looked up at a time.
+CHARACTERS_TOGETHER = 1_000_000
+
 # Languages that texts are told apart in; others have a profile but are never detected.
 LANGUAGES = ("de", "en", "es", "fr", "ja", "pt")
 
@@ -98,28 +104,53 @@ def detect_language(
     smallest language code.
     """
     rows = profiles.filter(F.col("lang").isin(*LANGUAGES)).select("trigram", "lang", "weight").collect()
-    languages = sorted({r.lang for r in rows})
-    weights: dict[str, list[tuple[int, int]]] = {}
+    languages = np.array(sorted({r.lang for r in rows}), object)
+    grams = sorted({r.trigram for r in rows})
+    weights = np.zeros((len(grams), len(languages)), np.int64)
     for r in rows:
-        weights.setdefault(r.trigram, []).append((languages.index(r.lang), r.weight))
+        weights[bisect_left(grams, r.trigram), np.searchsorted(languages, r.lang)] = r.weight
+    known = _trigram_codes(_code_points("".join(grams)))[::3]
 
     @F.pandas_udf("string")
     def label(texts: pd.Series) -> pd.Series:
-        def best(text: str | None) -> str | None:
-            if text is None or not languages:
-                return None
-            sums = [0] * len(languages)
-            for at in range(len(text) - 2):
-                for language, weight in weights.get(text[at : at + 3], ()):
-                    sums[language] += weight
-            return languages[sums.index(max(sums))]
-
-        return texts.map(best, na_action="ignore").astype(object)
+        found = pd.Series(None, texts.index, object)
+        lettered = texts.notna().to_numpy()
+        if len(known) and lettered.any():
+            sums = _profile_sums(texts[lettered], known, weights)
+            found[lettered] = languages[sums.argmax(axis=1)]
+        return found
 
     lettered = F.when(has_letters(text_col), normalize_for_trigrams(text_col))
     return df.select(*keep, text_col, label(lettered).alias("detected"))
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _trigram_codes(points: np.ndarray) -> np.ndarray:
+    """One number per run of three code points, in the order of the trigrams themselves."""
+    wide = points.astype(np.uint64)
+    return wide[:-2] << np.uint64(42) | wide[1:-1] << np.uint64(21) | wide[2:]
+
+
+def _profile_sums(texts: pd.Series, known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per text and language, the ``weights`` of the text's trigrams among the sorted ``known`` ones."""
+    sums = np.zeros((len(texts), weights.shape[1]), np.int64)
+    points = _code_points("".join(texts))
+    ends = np.cumsum(texts.str.len().to_numpy())
+    for lo in range(0, len(points) - 2, CHARACTERS_TOGETHER):
+        codes = _trigram_codes(points[lo : lo + CHARACTERS_TOGETHER + 2])
+        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        hits = np.flatnonzero(known[at] == codes)
+        text = np.searchsorted(ends, hits + lo, "right")
+        within = hits + lo + 3 <= ends[text]
+        text, gram = text[within], at[hits[within]]
+        for language in range(weights.shape[1]):
+            sums[:, language] += np.bincount(text, weights[gram, language], len(texts)).astype(np.int64)
+    return sums
+
+
 def accuracy_report(predicted: DataFrame) -> DataFrame:
     """Per label and overall: ``(lang, n, correct, accuracy)`` from ``(lang, detected)``."""
     hit = F.coalesce((F.col("detected") == F.col("lang")).cast("int"), F.lit(0))

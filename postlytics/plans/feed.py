@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import feed as ops
 from postlytics.operators.sampling import sample_exact
 from postlytics.session import run_folder
-from postlytics.sources.feed import parsed_json
+from postlytics.sources.feed import distinct_names, parsed_json
 from postlytics.sources.tables import read_feed, read_posts
 
 _OBJ = "CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END"
@@ -94,17 +94,29 @@ def read_json_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     Values are written once as text and read back with schema inference over
     all of them; messages that are not JSON land in ``_corrupt_record``. A
     message may hold line breaks, so messages are set apart by a mark that is
-    new in every run. Of a repeated key, the last value stays. The view is named ``feed_json_<run id>``.
+    new in every run. Of a repeated key, the last value stays; keys that differ
+    only in case become columns of their own, numbered from the second on. The
+    view is named ``feed_json_<run id>`` and reads a stored table, so queries on
+    it parse no JSON.
     """
     folder = run_folder(spark, "feed_json")
     run_id = uuid.uuid4().hex
     mark = f"\n{run_id}\n"
     feed = read_feed(spark, base_dir).filter(F.col("value").isNotNull())
     values = feed.select(F.coalesce(F.to_json(parsed_json("value")), "value").alias("value"))
-    values.write.text(folder, lineSep=mark)
-    inferred = spark.read.json(folder, mode="PERMISSIVE", lineSep=mark, allowSingleQuotes=False)
+    values.write.text(f"{folder}/messages", lineSep=mark)
+    # Only a session that tells names apart by case reads such keys.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", True)
+    inferred = distinct_names(
+        exact.read.json(f"{folder}/messages", mode="PERMISSIVE", lineSep=mark, allowSingleQuotes=False)
+    )
     view = f"feed_json_{run_id}"
-    inferred.createOrReplaceTempView(view)
+    if inferred.columns:
+        inferred.write.parquet(f"{folder}/table")
+        spark.read.parquet(f"{folder}/table").createOrReplaceTempView(view)
+    else:  # no message holds a key
+        spark.createDataFrame([], inferred.schema).createOrReplaceTempView(view)
     return spark.sql(f"SELECT * FROM {view}")
 
 

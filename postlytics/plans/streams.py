@@ -20,7 +20,7 @@ from postlytics.functions.time import parse_post_time, utc_minute_key
 from postlytics.operators import entities
 from postlytics.operators import language as lang_ops
 from postlytics.operators import sentiment
-from postlytics.session import run_folder, stored
+from postlytics.session import remove_folder, run_folder, stored
 from postlytics.sources.feed import is_post, parsed_json, post_fields
 from postlytics.sources.tables import FEED, POST, accept_repeated_keys, read_table
 from postlytics.streaming import operators as ops
@@ -486,7 +486,8 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     posts = batch.select("msg_id", "arrived_at", v.alias("_v")).filter(is_post(F.col("_v")))
     keyed = posts.select("msg_id", partition_key_of().alias("partition_key"), *post_fields(F.col("_v")),
                          F.col("_v"))
-    keyed = stored(keyed, run_folder(batch.sparkSession, "ingest-batch"))
+    copy = run_folder(batch.sparkSession, "ingest-batch")
+    keyed = stored(keyed, copy)
     write_batch(keyed.select(*INCREMENTAL_COLUMNS), f"{root}/tweets", batch_id, ["partition_key"])
     places = keyed.select(
         "partition_key",
@@ -503,6 +504,7 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         .write.mode("overwrite")
         .parquet(f"{root}/unique_users")
     )
+    remove_folder(batch.sparkSession, copy)
 
 
 def _not_written(rows: DataFrame, sink: str, batch_id: int) -> DataFrame:

@@ -47,6 +47,12 @@ WITH toks AS (SELECT unnest({_WS_TOKENS}) AS word FROM posts)
 SELECT word, count(*) AS cnt FROM toks GROUP BY word
 """
 
+# Occurrences of every tab-separated field of every line, trimmed.
+WORD_COUNT_TAB_SQL = r"""
+WITH fields AS (SELECT unnest(regexp_split_to_array(text, '[\t\n]')) AS field FROM posts)
+SELECT regexp_replace(field, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS word, count(*) AS cnt FROM fields GROUP BY word
+"""
+
 # Lower-cased whitespace tokens without the 34 stop words.
 PREPARE_TOKENS_SQL = f"""
 WITH toks AS (SELECT lower(unnest({_WS_TOKENS})) AS word FROM posts)
@@ -221,6 +227,11 @@ def word_count_whitespace(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.word_count(_texts(spark, base_dir), "whitespace")
 
 
+def word_count_tab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of the tab-separated fields of every line, trimmed."""
+    return ops.word_count(_texts(spark, base_dir), "tab")
+
+
 def prepare_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lower-cased tokens without English stop words, one row per occurrence."""
     return ops.prepare_tokens(_texts(spark, base_dir))

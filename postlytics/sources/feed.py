@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from postlytics.functions.time import parse_post_time
 
@@ -71,3 +72,30 @@ def post_fields(v: Column) -> list[Column]:
         F.try_variant_get(v, "$.user.id_str", "string").alias("user_id"),
         F.try_variant_get(v, "$.place.id", "string").alias("place_id"),
     ]
+
+
+def _distinct(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_distinct(kind.elementType), kind.containsNull)
+    if not isinstance(kind, StructType):
+        return kind
+    taken, fields = {f.name.lower() for f in kind}, []
+    seen = set()
+    for field in kind:
+        name, number = field.name, 2
+        if name.lower() in seen:
+            while f"{name}_{number}".lower() in taken:
+                number += 1
+            name = f"{name}_{number}"
+            taken.add(name.lower())
+        seen.add(name.lower())
+        fields.append(StructField(name, _distinct(field.dataType), field.nullable))
+    return StructType(fields)
+
+
+def distinct_names(df: DataFrame) -> DataFrame:
+    """``df`` with fields that differ only in case numbered, at every level, so that any session can name them."""
+    renamed = _distinct(df.schema)
+    if renamed == df.schema:
+        return df
+    return df.toDF(*renamed.names).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in renamed])

@@ -1,5 +1,7 @@
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,55 @@ def test_detect_language_quality_on_posts(spark, sf001):
     assert total > 0 and hits / total >= 0.85
 
 
+def test_detected_language_has_the_highest_sum_of_weights(spark):
+    rows = [("en", " th", 3), ("en", "the", 2), ("de", " de", 3), ("de", "der", 2), ("fr", " de", 3), ("ja", "\U00020000のは", 9)]
+    profiles = spark.createDataFrame(rows, "lang string, trigram string, weight int")
+    texts = ["The THE der", "der", "de la", "\U00020000のは der", "xyz", "", None, "12 !", "th e", "der " * 50 + "the " * 51]
+
+    def slow(text):
+        if text is None or not any(c.isalpha() for c in text):
+            return None
+        padded = " " + " ".join(text.lower().split(" ")) + " "
+        sums = {lang: 0 for lang in ("de", "en", "fr", "ja")}
+        for i in range(len(padded) - 2):
+            for lang, gram, weight in rows:
+                sums[lang] += weight * (padded[i : i + 3] == gram)
+        return min(sums, key=lambda lang: (-sums[lang], lang))
+
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").coalesce(1)
+    got = {r.id: r.detected for r in lang_ops.detect_language(docs, profiles, "id").collect()}
+    assert got == {i: slow(t) for i, t in enumerate(texts)}
+
+
+def test_trigram_sums_do_not_depend_on_the_block_size(monkeypatch):
+    texts = pd.Series([" abcabc ", " a ", " cab ", " bca bca "])
+    known = lang_ops._trigram_codes(lang_ops._code_points("abcbcacab"))[::3]
+    weights = np.array([[1, 0], [0, 2], [5, 1]])
+    whole = lang_ops._profile_sums(texts, known, weights)
+    assert whole.tolist() == [[7, 3], [0, 0], [5, 1], [0, 4]]
+    for size in (1, 2, 3, 7):
+        monkeypatch.setattr(lang_ops, "CHARACTERS_TOGETHER", size)
+        assert (lang_ops._profile_sums(texts, known, weights) == whole).all()
+
+
+def test_keys_that_differ_only_in_case_become_columns_of_their_own(spark):
+    # Made-up messages for the test.
+    values = ['{"text": "a", "user": {"ID": 1, "id": 2}}', '{"Text": "b", "text_2": "c"}']
+    folder = run_folder(spark, "messages")
+    rows = [(i, 0, i, datetime(2026, 11, 1), v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, FEED).write.parquet(f"{folder}/post_feed.parquet")
+    inferred = plans.read_json_inferred(spark, folder)
+    assert inferred.columns == ["Text", "text_3", "text_2", "user"]
+    got = inferred.selectExpr("Text", "text_3", "text_2", "user.ID", "user.id_2").collect()
+    assert {tuple(r) for r in got} == {(None, "a", None, 1, 2), ("b", None, "c", None, None)}
+
+
+def test_inferred_json_of_an_empty_feed(spark):
+    folder = run_folder(spark, "messages")
+    spark.createDataFrame([], FEED).write.parquet(f"{folder}/post_feed.parquet")
+    assert plans.read_json_inferred(spark, folder).count() == 0
+
+
 def test_trigrams_pad_and_collapse(spark):
     df = spark.createDataFrame([("Ab  C",), ("",)], "text string")
     got = [r.g for r in df.select(lang_ops.trigrams("text").alias("g")).collect()]

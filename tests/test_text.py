@@ -8,6 +8,7 @@ from tests.conftest import assert_same_rows, table_scans
 CASES = [
     ("word_count", plans.WORD_COUNT_SQL),
     ("word_count_whitespace", plans.WORD_COUNT_WHITESPACE_SQL),
+    ("word_count_tab", plans.WORD_COUNT_TAB_SQL),
     ("prepare_tokens", plans.PREPARE_TOKENS_SQL),
     ("bigram_count", plans.BIGRAM_COUNT_SQL),
     ("hashtag_count", plans.HASHTAG_COUNT_SQL),
@@ -35,6 +36,10 @@ def _one(spark, text, expr):
     return df.select(expr.alias("r")).first()["r"]
 
 
+def test_fields_are_split_at_tabs_and_line_ends(spark):
+    assert _one(spark, " a b\t\tc\r\n\nd\t", tokenize("text", "tab")) == ["a b", "", "c", "", "d", ""]
+
+
 def test_space_tokens_edges(spark):
     assert _one(spark, " a  b  ", tokenize("text", "space")) == ["", "a", "", "b"]
     assert _one(spark, "", tokenize("text", "space")) == [""]
