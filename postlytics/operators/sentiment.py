@@ -13,16 +13,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from postlytics.functions.text import HASHTAG_TOKEN, extract_hashtags, split_space, split_whitespace
 from postlytics.session import run_folder, stored
 
 # Largest word list held as a literal set in every task.
-MAX_LEXICON_WORDS = 200_000
+MAX_LEXICON_WORDS = 50_000
 # The two lists a line can belong to.
 LISTS = ("positive", "negative")
 
@@ -117,20 +117,26 @@ class WordLists:
         return cls({w: None for w in positive}, {w: None for w in negative})
 
 
-def _member(token: Column, words: dict[str, datetime | None], at: Column | None) -> Column:
-    """True when ``token`` is in ``words`` (and, with ``at``, already applies)."""
+def _text_literal(word: str) -> str:
+    """``word`` in SQL; with signs that the parser may replace, it is given by its bytes."""
+    return f"cast(X'{word.encode().hex()}' AS STRING)" if set(word) & set("'\\$") else f"'{word}'"
+
+
+def _member(words: dict[str, datetime | None], timed: bool) -> str:
+    """SQL that is true when token ``t`` is in ``words`` (and, if ``timed``, already applies at ``_at``).
+
+    A list is sent to Spark as one text, since one call per word takes far longer than scoring.
+    """
     groups: dict[datetime | None, list[str]] = {}
     for w, since in words.items():
-        groups.setdefault(since if at is not None else None, []).append(w)
-    if not groups:
-        return F.lit(False)
+        groups.setdefault(since if timed else None, []).append(w)
     parts = []
     for since, ws in groups.items():
-        m = token.isin(*sorted(ws))
+        part = f"t IN ({', '.join(map(_text_literal, sorted(ws)))})"
         if since is not None:
-            m = m & (at >= F.lit(since))
-        parts.append(m)
-    return reduce(lambda a, b: a | b, parts)
+            part += f" AND _at >= timestamp_micros({TimestampType().toInternal(since)})"
+        parts.append(f"({part})")
+    return " OR ".join(parts) or "false"
 
 
 def count_words(df: DataFrame, lists: WordLists, overlap: str = "positive", timed: bool = False) -> DataFrame:
@@ -145,16 +151,14 @@ def count_words(df: DataFrame, lists: WordLists, overlap: str = "positive", time
     kept = [c for c in df.columns if c not in ("_toks", "_at")]
     if lists.table is not None:
         return _count_joined_words(df, lists.table, overlap, timed, kept)
-    at = F.col("_at") if timed else None
-
-    def negative(token):
-        found = _member(token, lists.negative, at)
-        return found & ~_member(token, lists.positive, at) if overlap == "positive" else found
-
+    negative = _member(lists.negative, timed)
+    if overlap == "positive":
+        both = {w: since for w, since in lists.positive.items() if w in lists.negative}
+        negative = f"({negative}) AND NOT ({_member(both, timed)})"
     return df.select(
         *kept,
-        F.size(F.filter("_toks", lambda t: _member(t, lists.positive, at))).cast("int").alias("pos"),
-        F.size(F.filter("_toks", negative)).cast("int").alias("neg"),
+        F.expr(f"size(filter(_toks, t -> {_member(lists.positive, timed)}))").alias("pos"),
+        F.expr(f"size(filter(_toks, t -> {negative}))").alias("neg"),
         F.size("_toks").cast("int").alias("n_words"),
     )
 

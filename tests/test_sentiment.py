@@ -48,6 +48,14 @@ def test_overlap_word_modes(spark):
     assert _scores(spark, ["mixed #x"], "scan") == {"#x": pytest.approx(0.0)}
 
 
+def test_words_with_quotes_and_other_signs(spark):
+    odd = ["don't", "a\\b", "\\'", '"', "x\ny", "naïve", "\U0001F600", "t", "${t}", ""]
+    lists = ops.WordLists.of(odd[::2], odd[1::2])
+    df = spark.createDataFrame([(w,) for w in odd], "text string")
+    got = {r.text: (r.pos, r.neg) for r in ops.score_sentiment(df, lists, "text").collect()}
+    assert got == {w: (int(i % 2 == 0), i % 2) for i, w in enumerate(odd)}
+
+
 def test_lower_merges_tags_and_matches_case(spark):
     got = _scores(spark, ["Good #Deals", "bad #deals"], lower=True)
     assert got == {"#deals": pytest.approx(0.0)}
