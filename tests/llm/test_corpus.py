@@ -97,7 +97,9 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(7), 9]
 
 
-def test_classes_hold_every_link_of_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [32, 3])
+def test_classes_hold_every_link_of_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     draw = np.random.default_rng(8)
     base, texts = [draw.choice(WORDS, 600) for _ in range(3)], []
     for i in range(45):
