@@ -139,7 +139,8 @@ def compare_lists(queries: DataFrame, lists: DataFrame, index: Index, k: int) ->
     def sizes(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias(name))
 
-    pieces = sizes(lists, "parts").join(sizes(queries, "turns"), "list")
+    # A row per list is little to send to every task. The visitors are not: each stands in many lists, which Spark's estimate leaves out.
+    pieces = F.broadcast(sizes(lists, "parts").join(sizes(queries, "turns"), "list"))
 
     def piece(rows: DataFrame, own: str, name: str, other: str, repeated: str) -> DataFrame:
         rows = rows.join(pieces, "list").withColumn(name, F.pmod(F.xxhash64("embedding"), F.col(own)).cast("int"))

@@ -3,7 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlytics.llm import neighbours
-from tests.conftest import sf_dir
+from postlytics.session import run_folder, stored
+from tests.conftest import final_plan, sf_dir
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -88,3 +89,21 @@ def test_comparisons_end_early_and_keep_neighbours():
     left = set(zip(a.tolist(), b.tolist()))
     wanted = {(q, int(i)) for q in range(50) for i in np.argsort(exact[q])[:6]}
     assert len(wanted & left) >= 0.97 * len(wanted) and len(left) < 0.02 * exact.size
+
+
+def test_visitors_of_many_lists_are_not_collected_by_the_driver(spark):
+    pick = np.random.default_rng(4)
+    rows = [(i, pick.standard_normal(8).tolist(), 0) for i in range(40)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    folder = run_folder(spark, "test-visitors")
+    members = stored(vectors.select(F.array("vec_id").alias("ids"), "embedding", (F.col("vec_id") % 4).cast("int").alias("list")), f"{folder}/lists")
+    asked = stored(vectors.select(F.col("vec_id").alias("key"), "embedding"), f"{folder}/asked")
+    visitors = asked.select("key", "embedding", F.lit(9.0).alias("reach"), F.explode(F.sequence(F.lit(0), F.lit(3))).alias("list"))
+    index = neighbours.fit_index(vectors, 8)
+    lines = final_plan(neighbours.compare_lists(visitors, members, index, 3)).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in lines]
+    sent = [i for i, line in enumerate(lines) if "BroadcastExchange" in line]
+    assert sent
+    for i in sent:
+        end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        assert not any("embedding" in line for line in lines[i:end])
