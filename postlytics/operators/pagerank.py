@@ -15,8 +15,9 @@ Two execution paths give the same numbers:
   the rounds for all of its topics as one vectorised numpy iteration in one
   task, with no per-round job and no per-topic call;
 * larger topics iterate as DataFrame joins and aggregates over all of them at
-  once, so a topic never has to fit in one task. Each round's state is
-  written to the shared folder and replaces that of the round before.
+  once, so a topic never has to fit in one task. Their nodes are numbered
+  first, so that rounds move numbers only and never names. Each round's state
+  is written to the shared folder and replaces that of the round before.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.session import Rounds, cut_lineage
+from postlytics.session import Rounds, run_folder, stored
 
 RANK_SCHEMA = "topic string, source string, rank double"
 
@@ -34,8 +35,6 @@ RANK_SCHEMA = "topic string, source string, rank double"
 LOCAL_EDGE_LIMIT = 200_000
 # Edges of small topics solved together in one task, on average.
 BUCKET_EDGES = 50_000
-# Tasks that the rows of one topic are dealt over when its totals are joined to them.
-TOPIC_PARTS = 64
 
 
 def _power_iteration(src, dst, w, node_topic, n_topics, alpha, max_iter, tol):
@@ -95,7 +94,9 @@ def topic_pagerank(
     vectorised iteration over all its topics. Larger topics iterate as
     distributed joins.
     """
-    e = cut_lineage(edges.select("topic", "source", "destination", F.col("w").cast("double")))
+    spark = edges.sparkSession
+    e = edges.select("topic", "source", "destination", F.col("w").cast("double"))
+    e = stored(e, run_folder(spark, "topic-edges"))
     if local_edges <= 0:
         return _distributed(e, alpha, max_iter, tol)
     sizes = e.groupBy("topic").agg(F.count(F.lit(1)).alias("_m"))
@@ -105,10 +106,9 @@ def topic_pagerank(
     ).first()
     small = e
     if totals["large"] > 0:
-        large_topics = sizes.filter(F.col("_m") > local_edges)
-        sized = _join_totals(e, large_topics, "destination", "left")
+        # each has many edges, so there are few of them
+        sized = e.join(F.broadcast(sizes.filter(F.col("_m") > local_edges)), "topic", "left")
         small = sized.filter(F.col("_m").isNull()).drop("_m")
-    spark = edges.sparkSession
     buckets = max(1, -(-int(totals["small"]) // BUCKET_EDGES), spark.sparkContext.defaultParallelism)
     local = small.groupBy(F.pmod(F.xxhash64("topic"), F.lit(buckets)).alias("_b")).applyInPandas(
         _rank_bucket(alpha, max_iter, tol), RANK_SCHEMA
@@ -119,78 +119,59 @@ def topic_pagerank(
     return local.unionByName(_distributed(large, alpha, max_iter, tol))
 
 
-def _join_totals(rows: DataFrame, totals: DataFrame, node: str, how: str = "inner") -> DataFrame:
-    """Join the one row of each topic in ``totals`` to all rows of that topic.
-
-    On the topic alone a large topic would meet in one task. So its totals are
-    repeated once per part, and its rows dealt over the parts by node.
-    """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(TOPIC_PARTS - 1)))
-    part = F.pmod(F.xxhash64(node), F.lit(TOPIC_PARTS)).cast("int")
-    joined = rows.withColumn("_part", part).join(totals.withColumn("_part", parts), ["topic", "_part"], how)
-    return joined.drop("_part")
-
-
 def _distributed(e: DataFrame, alpha: float, max_iter: int, tol: float) -> DataFrame:
-    out_w = e.groupBy("topic", "source").agg(F.sum("w").alias("_W"))
-    links = (
-        e.join(out_w, ["topic", "source"])
-        .select("topic", F.col("source").alias("src"), F.col("destination").alias("dst"),
-                (F.col("w") / F.col("_W")).alias("p"))
+    spark = e.sparkSession
+    folder = run_folder(spark, "pagerank-graph")
+    ends = e.select("topic", F.col("source").alias("node"), "w").unionByName(
+        e.select("topic", F.col("destination").alias("node"), F.lit(None).cast("double").alias("w"))
     )
-    links = cut_lineage(links)
-    nodes = (
-        e.select("topic", F.col("source").alias("node"))
-        .unionByName(e.select("topic", F.col("destination").alias("node")))
-        .distinct()
+    # nodes without out-edges have no out-weight
+    nodes = ends.filter(F.col("topic").isNotNull()).groupBy("topic", "node").agg(F.sum("w").alias("out_w"))
+    nodes = stored(nodes.withColumn("id", F.monotonically_increasing_id()), f"{folder}/nodes")
+    sources = nodes.select("topic", F.col("node").alias("source"), F.col("id").alias("src"), "out_w")
+    targets = nodes.select("topic", F.col("node").alias("destination"), F.col("id").alias("dst"))
+    links = e.join(sources, ["topic", "source"]).join(targets, ["topic", "destination"])
+    links = stored(links.select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), f"{folder}/links")
+
+    # A row per topic: t, one of its nodes' numbers, stands for its name.
+    named = stored(
+        nodes.groupBy("topic").agg(
+            F.min("id").alias("t"),
+            F.count(F.lit(1)).cast("double").alias("n"),
+            (F.count_if(F.col("out_w").isNull()) / F.count(F.lit(1))).alias("d"),
+        ),
+        f"{folder}/topics",
     )
-    nodes = nodes.join(out_w.select("topic", F.col("source").alias("node"), F.lit(True).alias("_o")),
-                       ["topic", "node"], "left")
-    sizes = nodes.groupBy("topic").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    state = _join_totals(nodes, sizes, "node").select(
-        "topic", "node", "n",
-        F.col("_o").isNull().alias("dangling"),
-        (F.lit(1.0) / F.col("n")).alias("r"),
-        F.lit(False).alias("done"),
+    topics = named.select("t", "n", "d", F.lit(False).alias("done"))
+    state = nodes.join(named, "topic").select(
+        "id", "t", F.col("out_w").isNull().alias("dangling"), (F.lit(1.0) / F.col("n")).alias("r")
     )
-    rounds = Rounds(e.sparkSession, "pagerank")
-    state = rounds.keep(_with_dangling_mass(state))
+    ranks, totals = Rounds(spark, "pagerank"), Rounds(spark, "pagerank-totals")
+    state = ranks.keep(state)
     for _ in range(max_iter):
-        state = rounds.keep(_round(state, links, alpha, tol))
-        if state.filter(~F.col("done")).limit(1).count() == 0:
+        state = ranks.keep(_round(state, topics, links, alpha))
+        topics = totals.keep(_topic_totals(state, topics, tol))
+        if topics.filter(~F.col("done")).isEmpty():
             break
-    return state.select("topic", F.col("node").alias("source"), F.col("r").alias("rank"))
+    return state.join(nodes, "id").select("topic", F.col("node").alias("source"), F.col("r").alias("rank"))
 
 
-def _with_dangling_mass(state: DataFrame) -> DataFrame:
-    mass = state.groupBy("topic").agg(
-        F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("d")
-    )
-    return _join_totals(state, mass, "node")
+def _round(state: DataFrame, topics: DataFrame, links: DataFrame, alpha: float) -> DataFrame:
+    """The next ranks ``r`` and by how much each has ``moved``; those of topics that are done stay."""
+    now = state.select("id", "t", "dangling", "r").join(topics, "t")
+    giving = now.filter(~F.col("done") & ~F.col("dangling")).select(F.col("id").alias("src"), "r")
+    given = links.join(giving, "src").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
+    new = (1 - alpha) / F.col("n") + alpha * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.col("n"))
+    nxt = now.join(given, "id", "left").withColumn("new", F.when(F.col("done"), F.col("r")).otherwise(new))
+    return nxt.select("id", "t", "dangling", F.col("new").alias("r"), F.abs(F.col("new") - F.col("r")).alias("moved"))
 
 
-def _round(state: DataFrame, links: DataFrame, alpha: float, tol: float) -> DataFrame:
-    ranks = state.select("topic", F.col("node").alias("src"), "r")
-    contrib = (
-        links.join(ranks, ["topic", "src"])
-        .groupBy("topic", F.col("dst").alias("node"))
-        .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
-    )
-    nxt = state.join(contrib, ["topic", "node"], "left").select(
-        "topic", "node", "n", "dangling", "done",
-        F.col("r").alias("r_old"),
-        F.when(
-            F.col("done"), F.col("r")
-        ).otherwise(
-            (1 - alpha) / F.col("n") + alpha * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("d") / F.col("n"))
-        ).alias("r"),
-    )
-    per_topic = nxt.groupBy("topic").agg(
-        F.sum(F.abs(F.col("r") - F.col("r_old"))).alias("_delta"),
+def _topic_totals(state: DataFrame, topics: DataFrame, tol: float) -> DataFrame:
+    """Each topic's nodes ``n``, rank ``d`` of nodes without out-edges, and whether it is ``done``."""
+    sums = state.groupBy("t").agg(
+        F.sum("moved").alias("moved"),
         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("d"),
-        F.bool_and("done").alias("_was_done"),
     )
-    return _join_totals(nxt, per_topic, "node").select(
-        "topic", "node", "n", "dangling", "r", "d",
-        (F.col("_was_done") | (F.col("_delta") < tol)).alias("done"),
+    return sums.join(topics.select("t", "n", "done"), "t").select(
+        "t", "n", "d", (F.col("done") | (F.col("moved") < tol)).alias("done")
     )

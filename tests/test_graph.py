@@ -165,3 +165,17 @@ def test_only_the_last_round_stays_on_storage(spark):
     folder = spark._jvm.org.apache.hadoop.fs.Path(rounds._folder)
     listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
     assert [f.getPath().getName() for f in listed] == ["2"]
+
+
+def test_rounds_of_large_topics_move_numbers_only(spark, monkeypatch):
+    kept = []
+
+    class Watched(Rounds):
+        def keep(self, state):
+            kept.append({kind for _, kind in state.dtypes})
+            return super().keep(state)
+
+    monkeypatch.setattr(pagerank, "Rounds", Watched)
+    pagerank.topic_pagerank(_edges(spark, GRAPH), max_iter=2, local_edges=0).collect()
+    assert len(kept) > 2
+    assert not any("string" in kinds for kinds in kept)
