@@ -97,6 +97,27 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(7), 9]
 
 
+def test_shingles_weigh_by_how_many_texts_hold_them(spark):
+    base, texts = prose(300).split(), []
+    for i in range(4):
+        words = base.copy()
+        for at in (20, 120, 220):
+            words[at + 20 * i] = f"changed{i}"
+        texts.append(" ".join(words))
+    # copies of one text count once; the others, made up for this test, only add to the number of texts
+    texts += texts[:1] * 5 + [f"filler {i} and nothing else" for i in range(596)]
+    bags = [near_duplicates.common_shingles(table(spark, texts).repartition(n), 0.0).collect() for n in (1, 7)]
+    first, second = ({r.text_id: (r.ids, r.weights) for r in found} for found in bags)
+    assert first == second and len(first) == 4
+    weights = [np.log1p(600 / n) / np.log1p(600) for n in (3, 4)]
+    for ids, found in first.values():
+        # of 296 shingles 15 are changed here, 45 in one other text and 236 nowhere
+        assert np.allclose(sorted(found), [*[weights[1]] * 236, *[weights[0]] * 45, 15])
+    # alike by number of shingles (0.82), but not by weight (0.79)
+    ids = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert len(set(ids.values())) == 600
+
+
 @pytest.mark.parametrize("crowd", [32, 3])
 def test_classes_hold_every_link_of_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr(near_duplicates, "CROWD", crowd)
