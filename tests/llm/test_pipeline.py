@@ -25,3 +25,17 @@ def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
 def test_all_stages_run_on_stored_documents(spark):
     packed = corpus_pipeline.run(spark, sf_dir("0.001"))
     assert packed.count() > 0 and {"sequence_id", "offset", "ids"} <= set(packed.columns)
+
+
+def test_texts_alike_in_common_words_only_are_kept(spark):
+    texts = []
+    for i in range(4):
+        words = [f"word{n}" for n in range(300)]
+        for at in (20, 120, 220):
+            words[at + 20 * i] = f"changed{i}"
+        texts.append(" ".join(words))
+    # copies of the first, and fillers made up to give the table its number of texts
+    texts += texts[:1] * 5 + [f"filler {i} and nothing else" for i in range(596)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert kept == {*range(4), *range(9, 605)}
