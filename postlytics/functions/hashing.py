@@ -19,26 +19,17 @@ def salted_hash(value: Column | str, salt: str) -> Column:
 def string_to_int(value: Column | str) -> Column:
     """The signed 32-bit string hash ``h = 31 * h + unit`` over UTF-16 code units.
 
-    Starts at 0 and wraps at 32 bits, which is the hash Java gives strings.
-    Computed from the UTF-16 hex encoding, four hex digits per code unit, so
-    it stays a JVM-side expression. Null gives null.
+    Starts at 0 and wraps at 32 bits, which is the hash Java gives strings. A
+    character beyond the first 65,536 counts as its two surrogates. Null gives
+    null.
     """
     v = _col(value).cast("string")
-    hexed = F.hex(F.encode(v, "UTF-16BE"))
-    n_units = (F.length(hexed) / 4).cast("int")
-    units = F.transform(
-        F.sequence(F.lit(1), F.greatest(n_units, F.lit(1))),
-        lambda i: F.conv(F.substring(hexed, (i * 4 - 3), 4), 16, 10).cast("bigint"),
-    )
-    folded = F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda acc, u: F.pmod(acc * 31 + u, F.lit(4294967296)),
-    )
-    signed = F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(v == "", F.lit(0))
-        .otherwise(signed)
-        .cast("int")
-    )
+
+    def add(h: Column, character: Column) -> Column:
+        point = F.ascii(character).cast("bigint")
+        high, low = F.shiftright(point - 0x10000, 10) + 0xD800, (point - 0x10000).bitwiseAND(F.lit(0x3FF)) + 0xDC00
+        longer = F.when(point < 0x10000, h * 31 + point).otherwise((h * 31 + high) * 31 + low)
+        return longer.bitwiseAND(F.lit(0xFFFFFFFF))
+
+    folded = F.aggregate(F.split(v, ""), F.lit(0).cast("bigint"), add)
+    return ((folded + 0x80000000).bitwiseAND(F.lit(0xFFFFFFFF)) - 0x80000000).cast("int")

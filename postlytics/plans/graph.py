@@ -171,13 +171,14 @@ def influencer_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "influencers")
     files.write_avro(_graph(spark, base_dir), f"{folder}/graph", codec="deflate")
     graph = files.read_avro(spark, f"{folder}/graph")
-    ranks = stored(pagerank.topic_pagerank(ops.topic_edges(graph)), f"{folder}/ranks")
+    ranks = pagerank.topic_pagerank(ops.topic_edges(graph))
     with_ids = ranks.select(
         "topic", "source",
         string_to_int("topic").alias("topic_id"),
         string_to_int("source").alias("source_id"),
         "rank",
     )
+    with_ids = stored(with_ids, f"{folder}/ranks")
     files.write_avro(
         with_ids.select(F.col("topic_id").alias("topic"), F.col("source_id").alias("source"),
                         F.col("rank").cast("float").alias("rank")),

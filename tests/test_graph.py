@@ -179,3 +179,7 @@ def test_rounds_of_large_topics_move_numbers_only(spark, monkeypatch):
     pagerank.topic_pagerank(_edges(spark, GRAPH), max_iter=2, local_edges=0).collect()
     assert len(kept) > 2
     assert not any("string" in kinds for kinds in kept)
+
+
+def test_ids_of_ranks_are_stored_and_not_computed_again(spark, sf001):
+    assert "aggregate(" not in plans.influencer_ranking(spark, sf001)._jdf.queryExecution().toString()
