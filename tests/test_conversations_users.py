@@ -3,6 +3,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from postlytics.operators import components
 from postlytics.operators import conversations as conversation_ops
 from postlytics.operators import users as user_ops
 from postlytics.operators.medians import group_medians
@@ -118,3 +119,20 @@ def test_related_tags_count_posts_once(spark):
     rows = [_post("p", tags=t) for t in (["x", "y"], ["x", "y", "y"], ["x"], [None, "z"], [], None)]
     got = [tuple(r) for r in related_hashtags(spark.createDataFrame(rows, POST)).collect()]
     assert got == [("x", "y", 2, 3, 2, pytest.approx(2 / 3))]
+
+
+def test_rounds_of_components_shuffle_little(spark, monkeypatch):
+    shuffles = []
+
+    class Watched(components.Rounds):
+        def keep(self, state):
+            plan = state._jdf.queryExecution().executedPlan().toString()
+            shuffles.append(plan.count("Exchange hashpartitioning"))
+            return super().keep(state)
+
+    monkeypatch.setattr(components, "Rounds", Watched)
+    edges = spark.createDataFrame([(1, 2), (3, 1), (7, 7), (5, 4), (2, 1)], "a long, b long")
+    found = {tuple(r) for r in components.connected_components(edges).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+    # nodes that all hang on the smallest one need a single round to confirm it
+    assert len(shuffles) == 2 and shuffles[1] <= 8
