bigram_count: split each text once

Symptom: bigram_count spent most of its time splitting texts, more the longer the text was.
Evidence: the plan repeated the split expression inside the lambda that pairs the tokens, so a text was split again for each of its pairs; over 571,310 posts that stage took 88 s of JVM CPU.
Fix: the tokens are a column of their own, and the pairs come from zipping the array with itself shifted by one.
Effect: at 1 GB of input CPU 1432 -> 168 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 133 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7878 -> 444 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 278 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1500 -> 140 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 143 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -109,13 +109,14 @@ def extract_hashtags(text: Column | str, mode: str = "scan") -> Column:
 
 
 def bigrams(tokens: Column | str) -> Column:
-    """Adjacent token pairs of an array, as structs ``(w1, w2)``."""
+    """Adjacent token pairs of an array, as structs ``(w1, w2)``.
+
+    The array is read several times: pass a column that holds it, not the
+    expression that splits the text, or every text is split as often.
+    """
     toks = _col(tokens)
     n = F.size(toks)
-    pairs = F.transform(
-        F.slice(toks, 2, n - 1),
-        lambda x, i: F.struct(F.element_at(toks, i + 1).alias("w1"), x.alias("w2")),
-    )
+    pairs = F.arrays_zip(F.slice(toks, 1, n - 1).alias("w1"), F.slice(toks, 2, n - 1).alias("w2"))
     return F.when(n >= 2, pairs).otherwise(
         F.array().cast("array<struct<w1:string,w2:string>>")
     )

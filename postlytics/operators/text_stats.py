@@ -39,9 +39,10 @@ def prepare_tokens(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def bigram_count(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of adjacent space-separated token pairs: ``(w1, w2, cnt)``."""
+    tokens = texts.select(tokenize(text_col, "space").alias("tokens"))
     return (
-        texts.select(F.explode(bigrams(tokenize(text_col, "space"))).alias("p"))
-        .groupBy(F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
+        tokens.select(F.inline(bigrams("tokens")))
+        .groupBy("w1", "w2")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 

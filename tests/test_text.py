@@ -3,7 +3,7 @@ import pytest
 from postlytics.functions.text import extract_hashtags, tokenize
 from postlytics.operators import text_stats as ops
 from postlytics.plans import text as plans
-from tests.conftest import assert_same_rows, table_scans
+from tests.conftest import assert_same_rows, final_plan, table_scans
 
 CASES = [
     ("word_count", plans.WORD_COUNT_SQL),
@@ -69,6 +69,13 @@ def test_bigrams_and_stop_words(spark):
     assert [r.word for r in ops.prepare_tokens(df).collect()] == ["cat", "an", "owl"]
 
 
+def test_bigrams_split_each_text_once(spark):
+    rows = [(" a  b ",), (" a  b ",), ("a",), ("  ",), ("",), (None,)]
+    counts = ops.bigram_count(spark.createDataFrame(rows, "text string"))
+    assert {tuple(r) for r in counts.collect()} == {("", "a", 2), ("a", "", 2), ("", "b", 2)}
+    assert final_plan(counts).count("split(") == 1
+
+
 def test_idf_formulas(spark):
     row = spark.createDataFrame([("t", "d", 2, 2)], "term string, doc_id string, tf long, df long")
     scores = {idf: ops.tf_idf(row, 3, idf).first().tf_idf for idf in ("plus_one", "floor", "plain")}
