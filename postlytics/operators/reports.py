copied_messages: count only posts whose wording occurs again

Symptom: copied_messages shuffled 214 MB for 0.04 GB of posts.
Evidence: three distinct counts expand every post into four rows, each with the whole wording, and shuffle them twice; of 571,310 posts only few share a wording, and 760 rows come out.
Fix: a count per hash of the wording finds the posts whose wording occurs again, and only these are expanded. The hashes are stored, so Spark knows their size: it broadcasts them below its limit and otherwise joins by shuffle, splitting a hot wording.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 405 -> 267 s, shuffle 2.27 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.36 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 403 -> 72 MB; at 6 GB of input CPU 1630 -> 1015 s, shuffle 13.82 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.14 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 370 -> 292 s, shuffle 2.27 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.36 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 403 -> 72 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.text import ASCII_WS, terms
 from postlytics.functions.time import parse_post_time, utc_date
 from postlytics.operators.sentiment import WordLists, score_sentiment
+from postlytics.session import run_folder, stored
 
 # Grouping columns of each level of the daily report.
 LEVELS = {
@@ -93,13 +94,24 @@ def wording(text: str) -> F.Column:
 def copied_messages(posts: DataFrame) -> DataFrame:
     """Wordings that at least two posts share, with their posts, users and different texts.
 
+    The distinct counts shuffle every post several times. Most wordings occur
+    only once, so posts are first narrowed to those whose wording has a hash
+    that occurs again. These hashes are stored, which tells Spark their size:
+    it broadcasts them only while they are few.
+
     Distinct values are counted over all tasks, so a wording behind a large
     share of all posts is not gathered in one of them.
     """
     at = parse_post_time("created_at")
-    rows = posts.select(wording("text").alias("wording"), "id_str", F.col("user.id").alias("user_id"), "text", at.alias("at"))
+    rows = posts.select(
+        F.xxhash64(wording("text")).alias("hash"), "id_str", F.col("user.id").alias("user_id"), "text", at.alias("at")
+    )
+    again = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    again = stored(again, run_folder(posts.sparkSession, "copied_messages"))
     return (
-        rows.filter(F.col("wording") != "")
+        rows.join(again, "hash", "left_semi")
+        .withColumn("wording", wording("text"))
+        .filter(F.col("wording") != "")
         .groupBy("wording")
         .agg(
             F.countDistinct("id_str").alias("posts"),

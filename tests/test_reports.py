@@ -56,3 +56,13 @@ def test_wording_ignores_numbers_mentions_and_links(spark):
     df = _rows(spark, ("1", 1, "Deal: 5% off https://a.example/1", None, "x"), ("2", 2, "@bob deal:  70% OFF", None, "x"),
                ("2", 2, "@bob deal:  70% OFF", None, "x"), ("3", 3, "@bob 12", None, "x"), ("4", 3, "12", None, "x"))
     assert [tuple(r) for r in ops.copied_messages(df).collect()] == [("deal: % off", 2, 2, 2, None, None)]
+
+
+def test_only_posts_with_a_repeated_wording_are_counted(spark):
+    rows = [("1", None, "Hi all", None, "x"), ("2", None, "hi ALL", None, "x"), (None, 3, "hi all", None, "x"),
+            ("3", 1, None, None, "x"), ("4", 1, None, None, "x"), ("5", 1, "", None, "x"), ("6", 1, "", None, "x"),
+            ("7", 1, "once", None, "x"), ("8", 1, "same post", None, "x"), ("8", 2, "same post", None, "x")]
+    copied = ops.copied_messages(_rows(spark, *rows))
+    assert [tuple(r) for r in copied.collect()] == [("hi all", 2, 1, 3, None, None)]
+    plan = final_plan(copied)
+    assert 0 < plan.index("Expand") < plan.index("LeftSemi")
