copied_messages: clean wordings as whole strings

Symptom: copied_messages spent most of its CPU time on bringing texts down to their wording.
Evidence: every text was split into an array and each token went through its own regular expressions in functions that Spark interprets; the stage that reads whole posts took 13 s of JVM CPU over 571,310 posts.
Fix: mentions, links, digits and spacing are removed from the whole string by built-in functions that Spark compiles. The wording stays the same, checked over 571,310 posts, 10,000 documents and 15,453 raw messages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 405 -> 267 s, shuffle 2.27 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.36 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 403 -> 72 MB; at 6 GB of input CPU 1630 -> 1015 s, shuffle 13.82 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.14 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 370 -> 292 s, shuffle 2.27 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.36 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 403 -> 72 MB.

@@ -87,8 +87,8 @@ def lexicon_candidates(posts: DataFrame, lists: WordLists, known: DataFrame) ->
 
 def wording(text: str) -> F.Column:
     """What a text says apart from case, spacing, digits, mentions and links."""
-    tokens = F.filter(F.split(F.lower(text), f"{ASCII_WS}+"), lambda t: ~t.rlike("^(@|https?://)"))
-    return F.array_join(F.filter(F.transform(tokens, lambda t: F.regexp_replace(t, "[0-9]", "")), lambda t: t != ""), " ")
+    kept = F.regexp_replace(F.lower(text), r"(?<!\S)(@|https?://)\S*", "")
+    return F.trim(F.regexp_replace(F.translate(kept, "0123456789", ""), f"{ASCII_WS}+", " "))
 
 
 def copied_messages(posts: DataFrame) -> DataFrame:

@@ -58,6 +58,19 @@ def test_wording_ignores_numbers_mentions_and_links(spark):
     assert [tuple(r) for r in ops.copied_messages(df).collect()] == [("deal: % off", 2, 2, 2, None, None)]
 
 
+def test_wording_keeps_every_other_character(spark):
+    said = {
+        " @bob\tHTTPS://a.example/1 5@bob a@b 1 http:/x \U0001f600@c\r\n": "@bob a@b http:/x \U0001f600@c",
+        "\u00a0@bob \u0130x\u00851 \x00 7 https://": "\u00a0@bob i\u0307x\u0085 \x00",
+        "@a @b 12 \x0b": "",
+        "": "",
+        None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in said], "text string").select("text", ops.wording("text").alias("wording"))
+    assert {r.text: r.wording for r in df.collect()} == said
+    assert "lambda" not in final_plan(df)
+
+
 def test_only_posts_with_a_repeated_wording_are_counted(spark):
     rows = [("1", None, "Hi all", None, "x"), ("2", None, "hi ALL", None, "x"), (None, 3, "hi all", None, "x"),
             ("3", 1, None, None, "x"), ("4", 1, None, None, "x"), ("5", 1, "", None, "x"), ("6", 1, "", None, "x"),
