@@ -9,8 +9,9 @@ an append adds rows and leaves the rest alone.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.time import utc_date
@@ -146,8 +147,22 @@ def users_by_signup_date(users: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def _digest_columns(df: DataFrame) -> list[Column]:
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    return [F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")]
+
+
 def multiset_digest(df: DataFrame) -> tuple[int, int]:
     """Row count and order-free sum of row hashes: equal multisets give equal digests."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
-    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
+    r = df.agg(*_digest_columns(df)).first()
     return int(r["n"]), int(r["s"] or 0)
+
+
+def digest_when_read(df: DataFrame) -> tuple[DataFrame, Callable[[], tuple[int, int]]]:
+    """``df``, and a function that gives its ``multiset_digest`` after the first action on it.
+
+    The digest is taken from the rows as they pass, so a table that is written
+    anyway isn't read a second time for it.
+    """
+    seen = Observation()
+    return df.observe(seen, *_digest_columns(df)), lambda: (int(seen.get["n"]), int(seen.get["s"] or 0))

@@ -11,7 +11,7 @@ from postlytics.functions.hashing import string_to_int
 from postlytics.operators import graph as ops
 from postlytics.operators import pagerank
 from postlytics.operators.ranking import top_counts, top_per_group
-from postlytics.operators.warehouse import multiset_digest
+from postlytics.operators.warehouse import digest_when_read, multiset_digest
 from postlytics.session import run_database, run_folder, stored
 from postlytics.sources import files
 from postlytics.sources.tables import read_posts
@@ -113,12 +113,12 @@ def reply_graph(spark: SparkSession, base_dir: str) -> DataFrame:
 def avro_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reply graph through compressed Avro, read by embedded schema and as a table."""
     folder = run_folder(spark, "graph_avro")
-    graph = stored(_graph(spark, base_dir), f"{folder}/graph")
+    graph, written = digest_when_read(stored(_graph(spark, base_dir), f"{folder}/graph"))
     files.write_avro(graph, f"{folder}/avro", codec="snappy")
     by_schema = files.read_avro(spark, f"{folder}/avro")
     db = run_database(spark, "graph")
     as_table = files.avro_table(spark, f"{db}.reply_graph", f"{folder}/avro")
-    if multiset_digest(by_schema) != multiset_digest(graph):
+    if multiset_digest(by_schema) != written():
         raise AssertionError("reply graph read from Avro differs from what was written")
     return as_table.select(*ops.GRAPH_COLUMNS)
 

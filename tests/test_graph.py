@@ -6,6 +6,7 @@ import pytest
 from postlytics.functions.hashing import string_to_int
 from postlytics.operators import graph as ops
 from postlytics.operators import pagerank
+from postlytics.operators.warehouse import multiset_digest
 from postlytics.plans import graph as plans
 from postlytics.session import Rounds
 from tests.conftest import assert_same_rows, table_scans
@@ -157,6 +158,20 @@ def test_each_side_of_the_reply_join_reads_posts_once(spark, sf001):
     assert table_scans(ops.reply_graph(plans.read_posts(spark, sf001), "SALT"), "posts") == 2
 
 
+def test_avro_round_trip_reads_the_stored_graph_once(spark, sf001, monkeypatch):
+    read_again = []
+    monkeypatch.setattr(plans, "multiset_digest", lambda df: read_again.append(df) or multiset_digest(df))
+    plans.avro_round_trip(spark, sf001)
+    assert [df.inputFiles()[0].rsplit(".", 1)[1] for df in read_again] == ["avro"]
+
+
+def test_avro_round_trip_notices_lost_rows(spark, sf001, monkeypatch):
+    read_avro = plans.files.read_avro
+    monkeypatch.setattr(plans.files, "read_avro", lambda *args: read_avro(*args).filter("topic_replied IS NULL"))
+    with pytest.raises(AssertionError, match="differs"):
+        plans.avro_round_trip(spark, sf001)
+
+
 def test_only_the_last_round_stays_on_storage(spark):
     rounds = Rounds(spark, "test-rounds")
     for n in range(3):

@@ -2,7 +2,7 @@ import pytest
 
 from postlytics.operators import warehouse as ops
 from postlytics.plans import warehouse as plans
-from postlytics.session import run_database, run_folder
+from postlytics.session import run_database, run_folder, stored
 from postlytics.sources import files
 from postlytics.sources.tables import read_posts
 from tests.conftest import assert_same_rows
@@ -65,3 +65,13 @@ def test_append_to_a_table_without_partitions(spark, sf001):
 def test_signup_dates_get_one_file_each(spark, sf001):
     users = plans.users_by_signup_date(spark, sf001)
     assert len(users.inputFiles()) == users.select("created_at_date").distinct().count()
+
+
+@pytest.mark.parametrize("rows", [[("a", 1), ("a", 1), (None, 2), (None, None)], []], ids=["rows", "empty"])
+def test_digest_is_taken_while_rows_are_written(spark, rows):
+    folder = run_folder(spark, "digest")
+    table = stored(spark.createDataFrame(rows, "a string, b int"), f"{folder}/table")
+    passing, digest = ops.digest_when_read(table)
+    files.write_avro(passing, f"{folder}/avro")
+    assert digest() == ops.multiset_digest(table)
+    assert digest()[0] == len(rows)
